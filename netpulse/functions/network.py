@@ -67,7 +67,7 @@ def cidr_bounds(text: Column) -> Column:
     ).otherwise(F.regexp_extract(text, CIDR_PATTERN, 6).try_cast("int"))
     addr = _octets_to_long(text, CIDR_PATTERN)
     host_bits = F.lit(32) - prefix
-    size = F.shiftleft(F.lit(1).cast("long"), host_bits)
+    size = F.pow(F.lit(2.0), host_bits).cast("long")
     start = addr - F.pmod(addr, size)
     valid = text.rlike(CIDR_PATTERN) & prefix.between(0, 32)
     return F.when(

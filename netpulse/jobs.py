@@ -14,10 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from netpulse.plans import fleet as FL
+from netpulse.plans import flows as FW
 from netpulse.plans import incidents as INC
 from netpulse.plans import series as S
 from netpulse.plans import state as ST
 from netpulse.functions.timecols import to_datetime
+from netpulse.sources import flows as FS
 from netpulse.sources import pushes as P
 from netpulse.sources import wifi as W
 from netpulse.sources.tables import lake
@@ -298,3 +300,108 @@ def incident_watch(spark: SparkSession, data_dir: str, since=D.start, now=D.end,
 def availability(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
     L = lake(spark, data_dir)
     return INC.availability(incident_watch(spark, data_dir, start, end), L.customers, start, end)
+
+
+# ------------------------------------------------------------- flows
+
+
+def _flows(spark, data_dir):
+    return FS.flows_raw(lake(spark, data_dir))
+
+
+def flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _flows(spark, data_dir)
+
+
+def flow_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FS.flow_ingest_counts(lake(spark, data_dir).flow_records)
+
+
+def cdn_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FW.cdn_ranges(lake(spark, data_dir).ip_ranges)
+
+
+def exporter_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = lake(spark, data_dir)
+    return L.derived("exporter_map", lambda: FW.exporter_sync(L.exporter_blocks, L.routers, L.customers))
+
+
+def exporter_sync_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FW.exporter_sync_skipped(lake(spark, data_dir).exporter_blocks)
+
+
+def unattributed_exporters(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
+    return FW.unattributed_exporters(_flows(spark, data_dir), exporter_sync(spark, data_dir), as_of)
+
+
+def provider_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = lake(spark, data_dir)
+    return L.derived(
+        "provider_hourly",
+        lambda: FW.provider_hourly(_flows(spark, data_dir), FW.cdn_ranges(L.ip_ranges), FW.asn_ranges(L.ip_ranges)),
+    )
+
+
+def user_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = lake(spark, data_dir)
+    return L.derived("user_hourly", lambda: FW.user_hourly(_flows(spark, data_dir)))
+
+
+def traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = lake(spark, data_dir)
+    return L.derived("traffic_hourly", lambda: FW.traffic_hourly(_flows(spark, data_dir)))
+
+
+def client_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = lake(spark, data_dir)
+    return L.derived("client_minute", lambda: FW.client_minute(_flows(spark, data_dir)))
+
+
+def top_providers(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    return FW.top_providers(provider_hourly(spark, data_dir), exporter_sync(spark, data_dir), start, end)
+
+
+def top_users(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    return FW.top_users(user_hourly(spark, data_dir), exporter_sync(spark, data_dir), start, end)
+
+
+def flow_traffic_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    return FW.flow_traffic_series(traffic_hourly(spark, data_dir), exporter_sync(spark, data_dir), start, end)
+
+
+def top_connection_rates(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    return FW.top_connection_rates(client_minute(spark, data_dir), exporter_sync(spark, data_dir), start, end)
+
+
+def abuse_scan(spark: SparkSession, data_dir: str, now=D.end) -> DataFrame:
+    L = lake(spark, data_dir)
+    return FW.abuse_scan(client_minute(spark, data_dir), exporter_sync(spark, data_dir), L.routers, now)
+
+
+def abuse_watch(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    """Scans every 5 minutes over [start, end] merged into one event per router, client and hour."""
+    L = lake(spark, data_dir)
+    return L.derived(
+        f"abuse_watch:{start}:{end}",
+        lambda: FW.merge_abuse_events(
+            FW.abuse_flags(client_minute(spark, data_dir), exporter_sync(spark, data_dir), L.routers, start, end)
+        ),
+    )
+
+
+def abuse_events(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    L = lake(spark, data_dir)
+    return FW.abuse_events(abuse_watch(spark, data_dir, start, end), L.routers, start, end)
+
+
+def flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """provider_hourly rebuilt with current labels for the hours raw flows fully cover."""
+    covered = FW.covered_hours(_flows(spark, data_dir))
+    return FW.restrict_to_covered(provider_hourly(spark, data_dir), covered)
+
+
+def incident_timeline(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    L = lake(spark, data_dir)
+    return INC.incident_timeline(
+        incident_watch(spark, data_dir, start, end), abuse_watch(spark, data_dir, start, end), L.routers, start, end
+    )
