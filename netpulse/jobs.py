@@ -13,13 +13,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netpulse.plans import configs as CF
 from netpulse.plans import fleet as FL
 from netpulse.plans import flows as FW
 from netpulse.plans import incidents as INC
+from netpulse.plans import logs as LG
 from netpulse.plans import series as S
+from netpulse.plans import sla as SL
 from netpulse.plans import state as ST
 from netpulse.functions.timecols import to_datetime
 from netpulse.sources import flows as FS
+from netpulse.sources import forms as FO
+from netpulse.sources import landed as LD
 from netpulse.sources import pushes as P
 from netpulse.sources import wifi as W
 from netpulse.sources.tables import lake
@@ -32,6 +37,10 @@ class Defaults:
     start: str = "2024-03-04T00:00:00"
     end: str = "2024-03-06T00:00:00"
     as_of: str = "2024-03-06T00:00:00"
+    # SLA reports run on calendar months in local time (UTC+7).
+    sla_start: str = "2023-11-01T00:00:00"
+    sla_end: str = "2024-03-06T00:00:00"
+    search: str = "Ar"
 
 
 D = Defaults()
@@ -208,7 +217,7 @@ def fleet_summary(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFram
     return FL.fleet_summary(_accepted(spark, data_dir), L.routers, L.sites, as_of)
 
 
-def router_directory(spark: SparkSession, data_dir: str, as_of=D.as_of, search: str = "Ar") -> DataFrame:
+def router_directory(spark: SparkSession, data_dir: str, as_of=D.as_of, search: str = D.search) -> DataFrame:
     L = lake(spark, data_dir)
     return FL.router_directory(_accepted(spark, data_dir), L.routers, L.customers, as_of, search)
 
@@ -405,3 +414,76 @@ def incident_timeline(spark: SparkSession, data_dir: str, start=D.start, end=D.e
     return INC.incident_timeline(
         incident_watch(spark, data_dir, start, end), abuse_watch(spark, data_dir, start, end), L.routers, start, end
     )
+
+
+# ------------------------------------------------------------- SLA and tickets
+
+
+def _sla_rows(spark, data_dir):
+    L = lake(spark, data_dir)
+    return L.derived("customer_sla_services", lambda: FO.sla_import(L.form_posts))
+
+
+def _tickets(spark, data_dir):
+    L = lake(spark, data_dir)
+    return L.derived("customer_tickets", lambda: FO.ticket_import(L.form_posts))
+
+
+def sla_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _sla_rows(spark, data_dir)
+
+
+def ticket_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _tickets(spark, data_dir)
+
+
+def sla_monthly(spark: SparkSession, data_dir: str, start=D.sla_start, end=D.sla_end) -> DataFrame:
+    return SL.sla_monthly(_sla_rows(spark, data_dir), start, end)
+
+
+def ticket_log(spark: SparkSession, data_dir: str, start=D.sla_start, end=D.sla_end) -> DataFrame:
+    return SL.ticket_log(_tickets(spark, data_dir), sla_monthly(spark, data_dir, start, end), start, end)
+
+
+def sla_period(spark: SparkSession, data_dir: str, start=D.sla_start, end=D.sla_end) -> DataFrame:
+    return SL.sla_period(_sla_rows(spark, data_dir), _tickets(spark, data_dir), start, end)
+
+
+def sla_ytd(spark: SparkSession, data_dir: str, start=D.sla_start, end=D.sla_end) -> DataFrame:
+    return SL.sla_ytd(_sla_rows(spark, data_dir), _tickets(spark, data_dir), start, end)
+
+
+# ------------------------------------------------------------- configuration and logs
+
+
+def config_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LD.snapshots(lake(spark, data_dir))
+
+
+def config_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CF.config_normalize(LD.snapshots(lake(spark, data_dir)))
+
+
+def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CF.config_history(LD.snapshots(lake(spark, data_dir)))
+
+
+def config_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return CF.config_diff(LD.snapshots(lake(spark, data_dir)))
+
+
+def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LD.logs(lake(spark, data_dir))
+
+
+def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Router login failures: job mikrotik_syslog, host cpe-*, text 'login failure'."""
+    L = lake(spark, data_dir)
+    return LG.log_search(
+        LD.logs(L), L.routers,
+        equals={"job": "mikrotik_syslog"}, matches={"host": "cpe-.*"}, contains=["login failure"],
+    )
+
+
+def log_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    return LG.log_alerts(LD.logs(lake(spark, data_dir)), start, end)
