@@ -18,6 +18,8 @@ from netpulse.plans import fleet as FL
 from netpulse.plans import flows as FW
 from netpulse.plans import incidents as INC
 from netpulse.plans import logs as LG
+from netpulse.plans import maintenance as MT
+from netpulse.plans import report as RP
 from netpulse.plans import series as S
 from netpulse.plans import sla as SL
 from netpulse.plans import state as ST
@@ -27,6 +29,7 @@ from netpulse.sources import forms as FO
 from netpulse.sources import landed as LD
 from netpulse.sources import pushes as P
 from netpulse.sources import wifi as W
+from netpulse.sources.storage import BatchTable, new_location
 from netpulse.sources.tables import lake
 
 
@@ -41,6 +44,7 @@ class Defaults:
     sla_start: str = "2023-11-01T00:00:00"
     sla_end: str = "2024-03-06T00:00:00"
     search: str = "Ar"
+    retention_as_of: str = "2024-03-08T12:00:00"
 
 
 D = Defaults()
@@ -487,3 +491,123 @@ def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
     return LG.log_alerts(LD.logs(lake(spark, data_dir)), start, end)
+
+
+# ------------------------------------------------------------- reports
+
+
+def data_coverage(spark: SparkSession, data_dir: str, as_of=D.as_of, start=D.start, end=D.end) -> DataFrame:
+    L = lake(spark, data_dir)
+    return RP.data_coverage(
+        L.customers, L.routers, L.sites,
+        P.metric_table(L, "uplink_metrics"), P.metric_table(L, "cpu_core_metrics"),
+        P.metric_table(L, "dhcp_pool_metrics"), P.metric_table(L, "router_metrics"),
+        P.metric_table(L, "interface_metrics"), P.metric_table(L, "health_metrics"),
+        P.metric_table(L, "path_metrics"),
+        _sla_rows(spark, data_dir), _tickets(spark, data_dir), exporter_sync(spark, data_dir),
+        abuse_watch(spark, data_dir, start, end), as_of, start, end,
+    )
+
+
+def report_run(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
+    """Every customer's report status and headline for the period [start, end)."""
+    L = lake(spark, data_dir)
+    s, e = to_datetime(start), to_datetime(end)
+    return RP.report_run(
+        L.customers,
+        SL.sla_period(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
+        current_kpis(spark, data_dir, end),
+        period_kpis(spark, data_dir, start, end),
+    )
+
+
+REPORT_DATASETS = (
+    "traffic_series", "path_series", "resource_series", "client_count_series", "wifi_quality_series",
+    "period_kpis", "current_kpis", "ap_status", "top_providers", "top_users",
+)
+
+
+def write_report_datasets(spark: SparkSession, data_dir: str, out_dir: str, start=D.start, end=D.end) -> DataFrame:
+    """Write each report dataset for all customers, partitioned by customer_id.
+
+    Returns one row per dataset with its row count.  Datasets are computed
+    fleet-wide, so a customer with odd data cannot stop the others.
+    """
+    s, e = to_datetime(start), to_datetime(end)
+    built = {
+        "traffic_series": traffic_series(spark, data_dir, start, end),
+        "path_series": path_series(spark, data_dir, start, end)
+        .join(lake(spark, data_dir).routers.select("router_id", "customer_id"), "router_id"),
+        "resource_series": resource_series(spark, data_dir, start, end),
+        "client_count_series": client_count_series(spark, data_dir, start, end),
+        "wifi_quality_series": wifi_quality_series(spark, data_dir, start, end),
+        "period_kpis": period_kpis(spark, data_dir, start, end),
+        "current_kpis": current_kpis(spark, data_dir, end),
+        "ap_status": ap_status(spark, data_dir, end),
+        "top_providers": top_providers(spark, data_dir, start, end),
+        "top_users": top_users(spark, data_dir, start, end),
+        "sla_monthly": SL.sla_monthly(_sla_rows(spark, data_dir), s, e),
+        "sla_period": SL.sla_period(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
+        "sla_ytd": SL.sla_ytd(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
+    }
+    counts = []
+    for name, df in built.items():
+        df.write.mode("overwrite").partitionBy("customer_id").parquet(f"{out_dir.rstrip('/')}/{name}")
+        counts.append((name, spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").count()))
+    return spark.createDataFrame(counts, "dataset string, rows long")
+
+
+# ------------------------------------------------------------- maintenance
+
+
+def table_write(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFrame:
+    """Write the seven metric tables and flows_raw as date-partitioned tables.
+
+    Tables go to a fresh folder under the shared work folder; the result lists
+    (table, date, rows) as read back from what was written.
+    """
+    L = lake(spark, data_dir)
+    root = new_location(spark, "tables")
+    facts = {name: (P.metric_table(L, name), "router_id", "time") for name in P.FANOUT}
+    facts["flows_raw"] = (_flows(spark, data_dir), "exporter_ip", "ts")
+    out = None
+    for name, (df, entity, time_col) in facts.items():
+        table = BatchTable(spark, f"{root}/{name}")
+        MT.write_fact_table(df, table, entity, time_col, batch_id)
+        counts = MT.partition_counts(table, name)
+        out = counts if out is None else out.unionByName(counts)
+    return out
+
+
+def retention(spark: SparkSession, data_dir: str, as_of=D.retention_as_of) -> DataFrame:
+    """Rows each stored table keeps and drops at as_of under its retention age."""
+    L = lake(spark, data_dir)
+    tables = {name: P.metric_table(L, name) for name in P.FANOUT}
+    tables.update(
+        {
+            "client_metrics": W.client_rows(L),
+            "ap_inventory": W.device_rows(L),
+            "router_config_snapshots": LD.snapshots(L),
+            "router_firmware": _firmware(spark, data_dir),
+            "flows_raw": _flows(spark, data_dir),
+            "client_minute": client_minute(spark, data_dir),
+            "logs": LD.logs(L),
+            "path_metrics_5m": path_rollup(spark, data_dir),
+            "router_metrics_5m": router_rollup(spark, data_dir),
+            "wifi_quality_5m": wifi_rollup(spark, data_dir),
+            "provider_hourly": provider_hourly(spark, data_dir),
+            "user_hourly": user_hourly(spark, data_dir),
+            "traffic_hourly": traffic_hourly(spark, data_dir),
+        }
+    )
+    return MT.retention_report(tables, as_of)
+
+
+def rollup_refresh(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
+    """The three rollups' rows inside the refresh window, in one tagged shape."""
+    parts = [
+        MT.tagged(MT.in_refresh_window(path_rollup(spark, data_dir), as_of), "path"),
+        MT.tagged(MT.in_refresh_window(router_rollup(spark, data_dir), as_of), "router"),
+        MT.tagged(MT.in_refresh_window(wifi_rollup(spark, data_dir), as_of), "wifi"),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
