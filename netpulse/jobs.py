@@ -31,6 +31,7 @@ from netpulse.sources import pushes as P
 from netpulse.sources import wifi as W
 from netpulse.sources.storage import BatchTable, new_location
 from netpulse.sources.tables import lake
+from netpulse.streaming import continuous as ST_
 
 
 @dataclass(frozen=True)
@@ -611,3 +612,61 @@ def rollup_refresh(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFra
         MT.tagged(MT.in_refresh_window(wifi_rollup(spark, data_dir), as_of), "wifi"),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ------------------------------------------------------------- continuous jobs
+#
+# Each runs the Structured Streaming query over the landed table folder until
+# everything available is processed, writing under a fresh folder of the
+# shared work folder, and returns the current result.
+
+
+def _path(data_dir: str, table: str) -> str:
+    return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    L = lake(spark, data_dir)
+    root = new_location(spark, "stream-ingest")
+    result = ST_.stream_ingest(spark, _path(data_dir, "router_pushes"), L.routers, root, max_files_per_trigger)
+    ST_.stream_side_ingest(
+        spark, _path(data_dir, "flow_records"), _path(data_dir, "log_lines"), _path(data_dir, "config_uploads"),
+        L.routers, root, max_files_per_trigger,
+    )
+    return result
+
+
+def stream_flow_rollups(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    L = lake(spark, data_dir)
+    root = new_location(spark, "stream-flow-rollups")
+    return ST_.stream_flow_rollups(spark, _path(data_dir, "flow_records"), L.ip_ranges, root, max_files_per_trigger)
+
+
+def stream_metric_rollups(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    L = lake(spark, data_dir)
+    root = new_location(spark, "stream-metric-rollups")
+    return ST_.stream_metric_rollups(spark, _path(data_dir, "router_pushes"), L.routers, root, max_files_per_trigger)
+
+
+def stream_incidents(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    L = lake(spark, data_dir)
+    root = new_location(spark, "stream-incidents")
+    return ST_.stream_incidents(
+        spark, _path(data_dir, "router_pushes"), L.routers, W.device_rows(L), L.sites, root, max_files_per_trigger
+    )
+
+
+def stream_abuse_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    L = lake(spark, data_dir)
+    root = new_location(spark, "stream-abuse")
+    return ST_.stream_abuse_alerts(
+        spark, _path(data_dir, "flow_records"), exporter_sync(spark, data_dir), L.routers, start, end, root,
+        max_files_per_trigger,
+    )
+
+
+def stream_log_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    root = new_location(spark, "stream-log-alerts")
+    return ST_.stream_log_alerts(spark, _path(data_dir, "log_lines"), start, end, root, max_files_per_trigger)
