@@ -114,18 +114,3 @@ def log_alerts(logs: DataFrame, start, end, rules=DEFAULT_RULES) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select("rule", F.timestamp_micros(F.col("_t")).alias("t"), *STREAM_LABELS, "count")
-
-
-def probe_results(logs: DataFrame) -> DataFrame:
-    """Per service and minute: a health probe result derived from its log lines.
-
-    A service (container) that logs an error or a traceback in a minute failed
-    that minute's probe; a minute with only other lines passed.
-    """
-    minute = F.timestamp_micros(F.unix_micros(F.col("ts")) - F.pmod(F.unix_micros(F.col("ts")), F.lit(60_000_000)))
-    failed = F.col("message").rlike(r"(?i)\berror\b|traceback|exception")
-    return (
-        logs.filter(F.col("job") == "docker_containers")
-        .groupBy(F.col("container").alias("service"), minute.alias("time"))
-        .agg(F.bool_and(~failed).alias("ok"))
-    )
