@@ -14,6 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +67,13 @@ class BatchTable:
         """All batches (or those before `before`); None when nothing was written yet."""
         if not self.exists():
             return None
-        df = self.spark.read.parquet(self.path)
+        try:
+            df = self.spark.read.parquet(self.path)
+        except AnalysisException as err:
+            # Only empty batches were written so far: no data files yet.
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
         return df
