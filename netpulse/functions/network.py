@@ -31,6 +31,27 @@ def _octets_to_long(text: Column, pattern: str) -> Column:
     return total
 
 
+def ipv4_parts(text: Column) -> Column:
+    """Dot-separated parts of an address (at most five), for ipv4_from_parts."""
+    return F.split(text, r"\.", 5)
+
+
+def ipv4_from_parts(parts: Column) -> Column:
+    """IPv4 number from ipv4_parts, NULL unless four parts of 1-3 digits, each <= 255.
+
+    Written with array functions (forall, aggregate) rather than a regex or
+    per-octet expressions: the generated code stays small even when the
+    optimizer repeats the expression in filters and aggregates, and hot paths
+    materialise `parts` as a column first so the split runs once per row.
+    """
+    def octet_ok(p):
+        return F.length(p).between(1, 3) & (F.translate(p, "0123456789", "") == "") & (p.cast("int") <= 255)
+
+    valid = (F.size(parts) == 4) & F.forall(parts, octet_ok)
+    value = F.aggregate(parts, F.lit(0).cast("long"), lambda acc, p: acc * 256 + p.cast("long"))
+    return F.when(valid, value)
+
+
 def ipv4_to_long(text: Column) -> Column:
     """Dotted IPv4 text as a number, NULL when the text is not an IPv4 address."""
     return F.when(text.rlike(IPV4_PATTERN), _octets_to_long(text, IPV4_PATTERN))
@@ -49,11 +70,13 @@ def long_to_ipv4(num: Column) -> Column:
 
 def is_private(text: Column) -> Column:
     """True when the text is an IPv4 address inside a private or CGNAT block."""
-    n = ipv4_to_long(text)
-    test = F.lit(False)
-    for lo, hi in PRIVATE_RANGES:
-        test = test | n.between(lo, hi)
-    return F.coalesce(test, F.lit(False))
+    return is_private_number(ipv4_to_long(text))
+
+
+def is_private_number(n: Column) -> Column:
+    """True when an IPv4 number (NULL: not IPv4) lies in a private or CGNAT block."""
+    ranges = F.array(*[F.struct(F.lit(lo).alias("lo"), F.lit(hi).alias("hi")) for lo, hi in PRIVATE_RANGES])
+    return F.coalesce(F.exists(ranges, lambda r: n.between(r["lo"], r["hi"])), F.lit(False))
 
 
 def cidr_bounds(text: Column) -> Column:

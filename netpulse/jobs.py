@@ -323,6 +323,12 @@ def _flows(spark, data_dir):
     return FS.flows_raw(lake(spark, data_dir))
 
 
+def _flows_numbered(spark, data_dir):
+    """Kept flows with both addresses parsed once, shared by the flow rollups."""
+    L = lake(spark, data_dir)
+    return L.derived("flows_numbered", lambda: FW.with_addresses(_flows(spark, data_dir)))
+
+
 def flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flows(spark, data_dir)
 
@@ -352,23 +358,23 @@ def provider_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     L = lake(spark, data_dir)
     return L.derived(
         "provider_hourly",
-        lambda: FW.provider_hourly(_flows(spark, data_dir), FW.cdn_ranges(L.ip_ranges), FW.asn_ranges(L.ip_ranges)),
+        lambda: FW.provider_hourly(_flows_numbered(spark, data_dir), FW.cdn_ranges(L.ip_ranges), FW.asn_ranges(L.ip_ranges)),
     )
 
 
 def user_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     L = lake(spark, data_dir)
-    return L.derived("user_hourly", lambda: FW.user_hourly(_flows(spark, data_dir)))
+    return L.derived("user_hourly", lambda: FW.user_hourly(_flows_numbered(spark, data_dir)))
 
 
 def traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     L = lake(spark, data_dir)
-    return L.derived("traffic_hourly", lambda: FW.traffic_hourly(_flows(spark, data_dir)))
+    return L.derived("traffic_hourly", lambda: FW.traffic_hourly(_flows_numbered(spark, data_dir)))
 
 
 def client_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     L = lake(spark, data_dir)
-    return L.derived("client_minute", lambda: FW.client_minute(_flows(spark, data_dir)))
+    return L.derived("client_minute", lambda: FW.client_minute(_flows_numbered(spark, data_dir)))
 
 
 def top_providers(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:

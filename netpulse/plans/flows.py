@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from netpulse.functions.formatting import brand, bytes_human
-from netpulse.functions.network import cidr_bounds, ipv4_or_zero, is_private, long_to_ipv4
+from netpulse.functions.network import cidr_bounds, ipv4_from_parts, ipv4_parts, is_private_number, long_to_ipv4
 from netpulse.functions.timecols import hour_start, minute_start, to_micros, ts_lit
 from netpulse.operators.ranking import global_position
 
@@ -96,11 +96,29 @@ def exporter_sync(blocks: DataFrame, routers: DataFrame, customers: DataFrame) -
 # ------------------------------------------------------------------ F4, F6
 
 
+def with_addresses(flows: DataFrame) -> DataFrame:
+    """Add the IPv4 numbers of both addresses (NULL for IPv6 and junk).
+
+    Shared rollup inputs carry these columns once computed and stored, so
+    the rollups' filters read a column instead of re-parsing text.
+    """
+    if "_src_num" in flows.columns:
+        return flows
+    return (
+        flows.withColumn("_src_parts", ipv4_parts(F.col("src_addr")))
+        .withColumn("_dst_parts", ipv4_parts(F.col("dst_addr")))
+        .withColumn("_src_num", ipv4_from_parts(F.col("_src_parts")))
+        .withColumn("_dst_num", ipv4_from_parts(F.col("_dst_parts")))
+        .drop("_src_parts", "_dst_parts")
+    )
+
+
 def with_direction(flows: DataFrame) -> DataFrame:
-    """Add src/dst private flags and wide-internal flags."""
+    """Add address numbers, src/dst private flags and wide-internal flags."""
     return (
-        flows.withColumn("_src_priv", is_private(F.col("src_addr")))
-        .withColumn("_dst_priv", is_private(F.col("dst_addr")))
+        with_addresses(flows)
+        .withColumn("_src_priv", is_private_number(F.col("_src_num")))
+        .withColumn("_dst_priv", is_private_number(F.col("_dst_num")))
         .withColumn("_src_in", F.col("_src_priv") | (F.col("src_addr") == F.col("exporter_ip")))
         .withColumn("_dst_in", F.col("_dst_priv") | (F.col("dst_addr") == F.col("exporter_ip")))
     )
@@ -117,31 +135,33 @@ def provider_lookup(addresses: DataFrame, cdn: DataFrame, asn: DataFrame, ip_col
 
     `addresses` holds one column `ip_col` of IPv4 numbers (0 for non-IPv4).
     Overlapping overrides resolve by lowest ip_start, then ip_end, then id.
+    Both range sets are cut into /16 bins and joined in one pass; the bins
+    table is bounded by the number of ranges plus 65,536 bins of the address
+    space, so Spark may broadcast it once its measured size allows.
     """
+    ranges = cdn.select(
+        F.lit(True).alias("_cdn"), "range_id", "ip_start", "ip_end", "label",
+        F.lit(None).cast("long").alias("asn"), F.lit(None).cast("string").alias("org"),
+    ).unionByName(
+        asn.select(F.lit(False).alias("_cdn"), "range_id", "ip_start", "ip_end",
+                   F.lit(None).cast("string").alias("label"), "asn", "org")
+    )
     ips = addresses.select(ip_col).distinct().withColumn("_bin", F.shiftright(F.col(ip_col), BIN_SHIFT))
-    cdn_hit = (
-        ips.join(_bins(cdn), "_bin")
-        .filter(F.col(ip_col).between(F.col("ip_start"), F.col("ip_end")))
-        .groupBy(ip_col)
-        .agg(F.min_by("label", F.struct("ip_start", "ip_end", "range_id")).alias("_label"))
-    )
-    asn_hit = (
-        ips.join(_bins(asn), "_bin")
-        .filter(F.col(ip_col).between(F.col("ip_start"), F.col("ip_end")))
-        .groupBy(ip_col)
-        .agg(F.min_by(F.struct("org", "asn"), F.struct("ip_start", "range_id")).alias("_asn"))
+    hits = ips.join(_bins(ranges), "_bin", "left").filter(
+        F.col("range_id").isNull() | F.col(ip_col).between(F.col("ip_start"), F.col("ip_end"))
+    )
+    cdn_order = F.when(F.col("_cdn"), F.struct("ip_start", "ip_end", "range_id"))
+    asn_order = F.when(~F.col("_cdn"), F.struct("ip_start", "range_id"))
+    best = hits.groupBy(ip_col).agg(
+        F.min_by("label", cdn_order).alias("_label"),
+        F.min_by(F.struct("org", "asn"), asn_order).alias("_asn"),
     )
     org = F.coalesce(F.col("_asn.org"), F.lit(""))
     asn_no = F.coalesce(F.col("_asn.asn"), F.lit(0)).cast("string")
     label = F.when(F.col("_label").isNotNull() & (F.col("_label") != ""), F.col("_label")).otherwise(
         F.concat(org, F.lit(" (AS"), asn_no, F.lit(")"))
     )
-    return (
-        ips.select(ip_col)
-        .join(cdn_hit, ip_col, "left")
-        .join(asn_hit, ip_col, "left")
-        .select(ip_col, label.alias("provider"))
-    )
+    return best.select(ip_col, label.alias("provider"))
 
 
 # ------------------------------------------------------------------ F7-F10
@@ -150,9 +170,9 @@ def provider_lookup(addresses: DataFrame, cdn: DataFrame, asn: DataFrame, ip_col
 def provider_hourly(flows: DataFrame, cdn: DataFrame, asn: DataFrame) -> DataFrame:
     """Bytes and packets per exporter, hour and external provider."""
     d = with_direction(flows).filter(F.col("_src_in") != F.col("_dst_in"))
-    ext_text = F.when(F.col("_src_in"), F.col("dst_addr")).otherwise(F.col("src_addr"))
+    ext_num = F.coalesce(F.when(F.col("_src_in"), F.col("_dst_num")).otherwise(F.col("_src_num")), F.lit(0).cast("long"))
     pre = (
-        d.select("exporter_ip", hour_start(F.col("ts")).alias("hour"), ipv4_or_zero(ext_text).alias("ext"),
+        d.select("exporter_ip", hour_start(F.col("ts")).alias("hour"), ext_num.alias("ext"),
                  "bytes", "packets")
         .groupBy("exporter_ip", "hour", "ext")
         .agg(F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"))
@@ -191,7 +211,7 @@ def traffic_hourly(flows: DataFrame) -> DataFrame:
 
 def client_minute(flows: DataFrame) -> DataFrame:
     """Flows, packets, bytes and single-packet TCP flows per exporter, minute, private source."""
-    d = flows.filter(is_private(F.col("src_addr")))
+    d = with_addresses(flows).filter(is_private_number(F.col("_src_num")))
     return (
         d.withColumn("minute", minute_start(F.col("ts")))
         .groupBy("exporter_ip", "minute", F.col("src_addr").alias("client_ip"))

@@ -165,37 +165,40 @@ def parse_metrics_pushes(pushes: DataFrame, routers: DataFrame) -> DataFrame:
     or 'unknown_token' (checked in that order, body before credentials).
     `payload` holds the typed document for accepted pushes.
     """
+    # Parse and validate where the rows are scanned (fully parallel), then
+    # keep one row per push_id: repeats are exact copies, so parsing a copy
+    # twice is cheaper than parsing after a shuffle.
     rows = (
         pushes.filter(F.col("endpoint") == "metrics")
-        .select("push_id", "received_at", "authorization", "body")
-        .dropDuplicates(["push_id"])
         .select(
             "push_id",
             F.col("received_at").alias("time"),
             "authorization",
             F.from_json("body", METRICS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("p"),
         )
-    )
-    rows = rows.withColumn(
-        "outcome",
-        F.when(F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull(), F.lit("invalid_json"))
-        .when(~_payload_ok(F.col("p")), F.lit("invalid_payload")),
+        .withColumn(
+            "outcome",
+            F.when(F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull(), F.lit("invalid_json"))
+            .when(~_payload_ok(F.col("p")), F.lit("invalid_payload")),
+        )
+        .withColumn("typed", _typed_payload(F.col("p")))
+        .drop("p")
+        .dropDuplicates(["push_id"])
     )
     rows = _attribute(rows, routers)
-    p = F.col("p")
-    payload = F.struct(
-        *[_typed(p[n], k).alias(n) for n, (k, _) in TOP_FIELDS.items()],
-        *[
-            F.transform(p[a], _element_typed(f)).alias(a)
-            for a, f in ARRAY_FIELDS.items()
-        ],
-    )
     return rows.select(
         "push_id",
         "time",
         "outcome",
         "router_id",
-        F.when(F.col("outcome") == "accepted", payload).alias("payload"),
+        F.when(F.col("outcome") == "accepted", F.col("typed")).alias("payload"),
+    )
+
+
+def _typed_payload(p: Column) -> Column:
+    return F.struct(
+        *[_typed(p[n], k).alias(n) for n, (k, _) in TOP_FIELDS.items()],
+        *[F.transform(p[a], _element_typed(f)).alias(a) for a, f in ARRAY_FIELDS.items()],
     )
 
 

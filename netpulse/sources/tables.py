@@ -29,9 +29,27 @@ RAW_TABLES = (
     "form_posts",
 )
 
+# Fact tables whose rows carry the expensive per-row work (JSON bodies, text
+# payloads, address parsing).
+FACT_TABLES = ("router_pushes", "wifi_devices", "wifi_clients", "flow_records", "log_lines", "config_uploads")
+
 _LAKES: dict[tuple[int, str], "Lake"] = {}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core even when a landed table arrives as one unsplittable file.
+
+    A large landing has many files and row groups, so its scan is already
+    parallel and nothing changes.  Only when the scan yields fewer partitions
+    than the cluster's default parallelism are rows dealt round-robin, so that
+    JSON and text parsing do not run in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class Lake:
     """Raw tables of one folder plus memoised derived tables."""
 
@@ -41,7 +59,8 @@ class Lake:
         self._derived: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        df = self.spark.read.parquet(f"{self.path}/{name}.parquet")
+        return spread(df) if name in FACT_TABLES else df
 
     def derived(self, name: str, build: Callable[[], DataFrame], persist: bool = True) -> DataFrame:
         """Build a derived table once per session; persist it when shared."""
