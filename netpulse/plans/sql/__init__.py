@@ -2,8 +2,8 @@
 
 Each `<job>.sql` computes the job's rows directly from the landed tables
 (registered as views under their table names).  Tests compare the Spark jobs
-with these statements.  `accepted_pushes.sql` is a shared WITH-clause body
-that files include with the marker line `-- include: accepted_pushes`.
+with these statements.  Files whose names start with `_` are shared WITH-clause
+bodies that statements include with a marker line `-- include: _name`.
 """
 
 from __future__ import annotations
@@ -25,4 +25,4 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != "accepted_pushes")
+    return sorted(p.stem for p in HERE.glob("*.sql") if not p.stem.startswith("_"))

@@ -1,5 +1,5 @@
 WITH
--- include: accepted_pushes
+-- include: _accepted_pushes
 , seen AS (
     SELECT router_id, max(time) AS last_seen FROM accepted
     WHERE time <= TIMESTAMPTZ '2024-03-06 00:00:00+00' GROUP BY router_id

@@ -1,5 +1,5 @@
 WITH
--- include: accepted_pushes
+-- include: _accepted_pushes
 , uplinks AS (
     SELECT a.push_id, a.time, a.router_id, r.customer_id,
            u ->> '$.label' AS label, (u ->> '$.rx_bytes')::BIGINT AS rx, (u ->> '$.tx_bytes')::BIGINT AS tx
