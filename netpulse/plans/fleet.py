@@ -27,12 +27,11 @@ def fleet_summary(accepted: DataFrame, routers: DataFrame, sites: DataFrame, as_
         F.count_if(F.col("last_deploy_status") == "ok").alias("deploy_ok"),
         F.count_if(F.col("last_deploy_status") == "failed").alias("deploy_failed"),
     )
-    s = sites.agg(
-        F.count(F.lit(1)).alias("sites"),
-        F.count_if(F.col("customer_id").isNotNull()).alias("collecting"),
-    ).withColumn("not_collecting", F.col("sites") - F.col("collecting"))
-    # Both sides are single-row aggregates; join them on a constant key.
-    return r.withColumn("_one", F.lit(1)).join(s.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    n_sites = sites.agg(F.count(F.lit(1))).scalar()
+    collecting = sites.agg(F.count_if(F.col("customer_id").isNotNull())).scalar()
+    return r.select(
+        "*", n_sites.alias("sites"), collecting.alias("collecting"), (n_sites - collecting).alias("not_collecting")
+    )
 
 
 def _contains_ci(col, needle: str):
@@ -59,11 +58,11 @@ def router_directory(accepted: DataFrame, routers: DataFrame, customers: DataFra
         "priority",
         online_flag(F.col("_seen"), as_of).alias("online"),
     )
-    total = rows.agg(F.count(F.lit(1)).alias("total")).withColumn("_one", F.lit(1))
+    total = rows.agg(F.count(F.lit(1))).scalar()
     ranked = global_position(
         rows, [F.col("customer_name").asc_nulls_last(), F.col("identity_name").asc(), F.col("router_id").asc()]
     )
-    return ranked.withColumn("_one", F.lit(1)).join(total, "_one").drop("_one")
+    return ranked.withColumn("total", total)
 
 
 def customer_directory(customers: DataFrame, routers: DataFrame, sites: DataFrame) -> DataFrame:

@@ -441,16 +441,9 @@ def covered_hours(flows: DataFrame) -> DataFrame:
 
 
 def restrict_to_covered(rollup: DataFrame, covered: DataFrame, time_col: str = "hour") -> DataFrame:
-    c = covered.withColumn("_one", F.lit(1))
-    return (
-        rollup.withColumn("_one", F.lit(1))
-        .join(F.broadcast(c), "_one")
-        .filter(
-            (F.col(time_col) >= F.col("first_hour"))
-            & (F.col(time_col) < F.col("last_hour") + F.expr("INTERVAL 1 HOUR"))
-        )
-        .drop("_one", "first_hour", "last_hour")
-    )
+    first = covered.select("first_hour").scalar()
+    last = covered.select("last_hour").scalar()
+    return rollup.filter((F.col(time_col) >= first) & (F.col(time_col) < last + F.expr("INTERVAL 1 HOUR")))
 
 
 def backfill(stored: DataFrame | None, rebuilt: DataFrame, covered: DataFrame, time_col: str = "hour") -> DataFrame:
@@ -458,14 +451,7 @@ def backfill(stored: DataFrame | None, rebuilt: DataFrame, covered: DataFrame, t
     fresh = restrict_to_covered(rebuilt, covered, time_col)
     if stored is None:
         return fresh
-    c = covered.withColumn("_one", F.lit(1))
-    old = (
-        stored.withColumn("_one", F.lit(1))
-        .join(F.broadcast(c), "_one")
-        .filter(
-            (F.col(time_col) < F.col("first_hour"))
-            | (F.col(time_col) >= F.col("last_hour") + F.expr("INTERVAL 1 HOUR"))
-        )
-        .drop("_one", "first_hour", "last_hour")
-    )
+    first = covered.select("first_hour").scalar()
+    last = covered.select("last_hour").scalar()
+    old = stored.filter((F.col(time_col) < first) | (F.col(time_col) >= last + F.expr("INTERVAL 1 HOUR")))
     return old.unionByName(fresh)

@@ -59,10 +59,6 @@ def _owned_routers(routers: DataFrame) -> DataFrame:
     )
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 # ------------------------------------------------------------------ E1, E9
 
 
@@ -74,32 +70,40 @@ def monitoring_gaps(accepted: DataFrame, since, now) -> DataFrame:
         .groupBy("bucket")
         .agg(F.countDistinct("router_id").alias("routers"))
     )
-    stats = counts.agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY routers DESC)").cast("long").alias("median"),
-    )
-    return (
-        _one(counts)
-        .join(F.broadcast(_one(stats)), "_one")
-        .filter((F.col("_n") >= MIN_GAP_BUCKETS) & (F.col("routers") < F.lit(GAP_FRACTION) * F.col("median")))
-        .select("bucket", "routers", "median")
+    n = counts.agg(F.count(F.lit(1))).scalar()
+    median = counts.agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY routers DESC)").cast("long")
+    ).scalar()
+    return counts.filter((n >= MIN_GAP_BUCKETS) & (F.col("routers") < F.lit(GAP_FRACTION) * median)).select(
+        "bucket", "routers", median.alias("median")
     )
 
 
-def mark_gaps(incidents: DataFrame, gaps: DataFrame, now) -> DataFrame:
+def mark_gaps(incidents: DataFrame, gaps: DataFrame, now, keys: list[str]) -> DataFrame:
     """Add monitoring_gap: some gap bucket b with started_at <= b <= (ended_at or now).
 
-    The gap buckets of a pass are bounded by its look-back length, so they
-    travel as one broadcast array row.
+    Each incident is expanded into the 5-minute bucket starts it covers (at
+    most the look-back's bucket count) and equi-joined with the gap buckets,
+    so no range join is needed; `keys` identify an incident.
     """
-    arr = gaps.agg(F.collect_list("bucket").alias("_gaps"))
-    end = F.coalesce(F.col("ended_at"), ts_lit(now))
-    flagged = F.exists(F.col("_gaps"), lambda b: (b >= F.col("started_at")) & (b <= end))
-    return (
-        _one(incidents)
-        .join(F.broadcast(_one(arr)), "_one", "left")
-        .withColumn("monitoring_gap", F.coalesce(flagged, F.lit(False)))
-        .drop("_one", "_gaps")
+    step = 300 * 1_000_000
+    s = F.unix_micros(F.col("started_at"))
+    e = F.unix_micros(F.coalesce(F.col("ended_at"), ts_lit(now)))
+    first = s + F.pmod(F.lit(step) - F.pmod(s, F.lit(step)), F.lit(step))
+    last = e - F.pmod(e, F.lit(step))
+    covered = incidents.select(
+        *keys,
+        F.explode(F.when(first <= last, F.sequence(first, last, F.lit(step))).otherwise(F.array().cast("array<bigint>")))
+        .alias("_b"),
+    ).select(*keys, F.timestamp_micros(F.col("_b")).alias("bucket"))
+    flagged = (
+        covered.join(gaps.select("bucket").distinct(), "bucket", "left_semi")
+        .select(*keys)
+        .distinct()
+        .withColumn("monitoring_gap", F.lit(True))
+    )
+    return incidents.join(flagged, keys, "left").withColumn(
+        "monitoring_gap", F.coalesce(F.col("monitoring_gap"), F.lit(False))
     )
 
 
@@ -126,7 +130,7 @@ def router_unreachable(accepted: DataFrame, routers: DataFrame, gaps: DataFrame,
         F.floor(seconds_between(ts_lit(now), F.col("started_at"))).cast("long").alias("gap_seconds"),
     )
     found = closed.unionByName(open_)
-    return mark_gaps(found, gaps, now).select(
+    return mark_gaps(found, gaps, now, ["router_id", "started_at"]).select(
         "customer_id", "router_id",
         F.lit("router_unreachable").alias("kind"), F.lit("outage").alias("severity"),
         "started_at", "ended_at", "monitoring_gap", "router", "gap_seconds",
@@ -149,7 +153,7 @@ def internet_down(path_metrics: DataFrame, routers: DataFrame, gaps: DataFrame,
         per_bucket, ["customer_id", "router_id", "router"],
         extra_aggs=[F.max_by("targets", "bucket").alias("targets")],
     )
-    return mark_gaps(runs, gaps, now).select(
+    return mark_gaps(runs, gaps, now, ["router_id", "started_at"]).select(
         "customer_id", "router_id",
         F.lit("internet_down").alias("kind"), F.lit("outage").alias("severity"),
         "started_at", "ended_at", "monitoring_gap", "router", "targets", "buckets",
@@ -183,7 +187,7 @@ def uplink_down(
         F.coalesce(F.bool_and(~F.col("running") & ~F.col("disabled")), F.lit(False)).alias("flagged")
     )
     runs = flag_runs(per_bucket, ["customer_id", "router_id", "router", "interface_name"])
-    return mark_gaps(runs, gaps, now).select(
+    return mark_gaps(runs, gaps, now, ["router_id", "interface_name", "started_at"]).select(
         "customer_id", "router_id",
         F.lit("uplink_down").alias("kind"), F.lit("degraded").alias("severity"),
         "started_at", "ended_at", "monitoring_gap", "router", F.col("interface_name").alias("interface"),
@@ -212,7 +216,7 @@ def aps_offline(ap_inventory: DataFrame, sites: DataFrame, gaps: DataFrame, sinc
             F.first("baseline").alias("_baseline"),
         ],
     )
-    return mark_gaps(runs, gaps, now).select(
+    return mark_gaps(runs, gaps, now, ["site_id", "started_at"]).select(
         "customer_id", F.lit(None).cast("long").alias("router_id"),
         F.lit("aps_offline").alias("kind"), F.lit("degraded").alias("severity"),
         "started_at", "ended_at", "monitoring_gap", "site_id", "site", "ap_count", "site_total",
@@ -234,7 +238,7 @@ def dhcp_full(dhcp_pool_metrics: DataFrame, routers: DataFrame, gaps: DataFrame,
         per_bucket, ["customer_id", "router_id", "router", "pool_name"],
         extra_aggs=[F.max(F.coalesce(F.col("pct"), F.lit(0.0))).alias("peak_pct")],
     )
-    return mark_gaps(runs, gaps, now).select(
+    return mark_gaps(runs, gaps, now, ["router_id", "pool_name", "started_at"]).select(
         "customer_id", "router_id",
         F.lit("dhcp_full").alias("kind"), F.lit("degraded").alias("severity"),
         "started_at", "ended_at", "monitoring_gap", "router", F.col("pool_name").alias("pool"), "peak_pct",
@@ -256,7 +260,7 @@ def conntrack_full(router_metrics: DataFrame, routers: DataFrame, gaps: DataFram
         per_bucket, ["customer_id", "router_id", "router"],
         extra_aggs=[F.bround(F.max(F.coalesce(F.col("pct"), F.lit(0.0))), 1).alias("peak_pct")],
     )
-    return mark_gaps(runs, gaps, now).select(
+    return mark_gaps(runs, gaps, now, ["router_id", "started_at"]).select(
         "customer_id", "router_id",
         F.lit("conntrack_full").alias("kind"), F.lit("degraded").alias("severity"),
         "started_at", "ended_at", "monitoring_gap", "router", "peak_pct",

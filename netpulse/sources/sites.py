@@ -91,15 +91,13 @@ def site_discovery(stored: DataFrame, discovered: DataFrame) -> DataFrame:
         "site_desc", F.coalesce(F.col("new_desc"), F.col("site_desc"))
     ).drop("new_desc")
     added = latest.join(stored.select(*key), key, "left_anti")
-    next_id = stored.agg(F.coalesce(F.max("site_id"), F.lit(0)).alias("_base"))
+    base = stored.agg(F.coalesce(F.max("site_id"), F.lit(0))).scalar()
     numbered = global_position(added, [F.col("controller_id"), F.col("site_name")], "_n")
     vendor = stored.groupBy("controller_id").agg(F.max("vendor").alias("vendor"))
     inserted = (
-        numbered.withColumn("_one", F.lit(1))
-        .join(F.broadcast(next_id.withColumn("_one", F.lit(1))), "_one")
-        .join(vendor, "controller_id", "left")
+        numbered.join(vendor, "controller_id", "left")
         .select(
-            (F.col("_base") + F.col("_n")).cast("long").alias("site_id"),
+            (base + F.col("_n")).cast("long").alias("site_id"),
             "controller_id", "vendor", "site_name",
             F.col("new_desc").alias("site_desc"),
             F.lit(None).cast("long").alias("customer_id"),
@@ -158,14 +156,12 @@ def inventory_import(stored: DataFrame, csv_rows: DataFrame, token_salt: str) ->
         merged = merged.withColumn(c, F.when(F.col("_new_mgmt_port").isNotNull(), F.col(f"_new_{c}")).otherwise(F.col(c)))
     merged = merged.drop(*[f"_new_{c}" for c in updatable])
     added = rows.join(stored.select("identity_name"), "identity_name", "left_anti")
-    base = stored.agg(F.coalesce(F.max("router_id"), F.lit(0)).alias("_base"))
+    base = stored.agg(F.coalesce(F.max("router_id"), F.lit(0))).scalar()
     numbered = global_position(added, [F.col("identity_name")], "_n")
     token = F.substring(F.sha2(F.concat(F.lit(token_salt), F.col("identity_name")), 256), 1, 48)
     inserted = (
-        numbered.withColumn("_one", F.lit(1))
-        .join(F.broadcast(base.withColumn("_one", F.lit(1))), "_one")
-        .select(
-            (F.col("_base") + F.col("_n")).cast("long").alias("router_id"),
+        numbered.select(
+            (base + F.col("_n")).cast("long").alias("router_id"),
             "customer_id", "identity_name", token.alias("auth_token"),
             *updatable,
         )

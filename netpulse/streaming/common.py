@@ -77,23 +77,13 @@ def not_older_than(batch: DataFrame, clock_row: DataFrame | None, time_col: str,
     """Rows whose time is at most `seconds` older than the newest time read before."""
     if clock_row is None:
         return batch
-    limit = clock_row.select((F.col("newest") - F.expr(f"INTERVAL {seconds} SECONDS")).alias("_limit"))
-    return (
-        batch.withColumn("_one", F.lit(1))
-        .join(F.broadcast(limit.withColumn("_one", F.lit(1))), "_one")
-        .filter(F.col("_limit").isNull() | (F.col(time_col) >= F.col("_limit")))
-        .drop("_one", "_limit")
-    )
+    limit = clock_row.select(F.col("newest") - F.expr(f"INTERVAL {seconds} SECONDS")).scalar()
+    return batch.filter(limit.isNull() | (F.col(time_col) >= limit))
 
 
 def older_than(batch: DataFrame, clock_row: DataFrame | None, time_col: str, seconds: int) -> DataFrame:
     """The complement of not_older_than: rows rejected as too late."""
     if clock_row is None:
         return batch.filter(F.lit(False))
-    limit = clock_row.select((F.col("newest") - F.expr(f"INTERVAL {seconds} SECONDS")).alias("_limit"))
-    return (
-        batch.withColumn("_one", F.lit(1))
-        .join(F.broadcast(limit.withColumn("_one", F.lit(1))), "_one")
-        .filter(F.col("_limit").isNotNull() & (F.col(time_col) < F.col("_limit")))
-        .drop("_one", "_limit")
-    )
+    limit = clock_row.select(F.col("newest") - F.expr(f"INTERVAL {seconds} SECONDS")).scalar()
+    return batch.filter(limit.isNotNull() & (F.col(time_col) < limit))

@@ -32,16 +32,14 @@ def _latest_version(table: BatchTable) -> DataFrame | None:
     df = table.read()
     if df is None:
         return None
-    newest = df.agg(F.max("batch_id").alias("_v"))
-    return df.join(F.broadcast(newest), df["batch_id"] == newest["_v"]).drop("_v")
+    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar())
 
 
 def _version_before(table: BatchTable, batch_id: int) -> DataFrame | None:
     df = table.read(before=batch_id)
     if df is None:
         return None
-    newest = df.agg(F.max("batch_id").alias("_v"))
-    return df.join(F.broadcast(newest), df["batch_id"] == newest["_v"]).drop("_v", "batch_id")
+    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
 
 
 # ------------------------------------------------------------------ S1
