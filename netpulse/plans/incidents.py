@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from netpulse.functions.timecols import bucket5, seconds_between, ts_lit
+from netpulse.operators.rates import previous_values
 from netpulse.operators.runs import flag_runs
 from netpulse.plans.state import site_label
 
@@ -113,15 +114,14 @@ def mark_gaps(incidents: DataFrame, gaps: DataFrame, now, keys: list[str]) -> Da
 def router_unreachable(accepted: DataFrame, routers: DataFrame, gaps: DataFrame, since, now) -> DataFrame:
     """Silences of more than 780 s between pushes, plus a still-open silence."""
     pushes = _since(accepted, since).select("router_id", "time", "push_id").join(_owned_routers(routers), "router_id")
-    w = Window.partitionBy("router_id").orderBy("time", "push_id")
-    nxt = pushes.withColumn("_next", F.lead("time").over(w))
-    closed = nxt.filter(
-        F.col("_next").isNotNull() & (seconds_between(F.col("_next"), F.col("time")) > UNREACHABLE_SECONDS)
+    paired = previous_values(pushes, ["router_id"], ["time"], tie=["push_id"])
+    closed = paired.filter(
+        F.col("_prev_time").isNotNull() & (seconds_between(F.col("time"), F.col("_prev_time")) > UNREACHABLE_SECONDS)
     ).select(
         "customer_id", "router_id", "router",
-        F.col("time").alias("started_at"),
-        F.col("_next").alias("ended_at"),
-        F.floor(seconds_between(F.col("_next"), F.col("time"))).cast("long").alias("gap_seconds"),
+        F.col("_prev_time").alias("started_at"),
+        F.col("time").alias("ended_at"),
+        F.floor(seconds_between(F.col("time"), F.col("_prev_time"))).cast("long").alias("gap_seconds"),
     )
     last = pushes.groupBy("customer_id", "router_id", "router").agg(F.max("time").alias("started_at"))
     open_ = last.filter(seconds_between(ts_lit(now), F.col("started_at")) > UNREACHABLE_SECONDS).select(

@@ -58,3 +58,19 @@ def test_open_run_has_no_end(spark):
     )
     out = flag_runs(df, ["k"]).collect()
     assert out[0]["ended_at"] is None and out[0]["started_at"] == t(5)
+
+
+def test_previous_values_across_chunks_matches_plain_lag(spark):
+    from pyspark.sql import Window
+
+    from netpulse.operators.rates import previous_values
+
+    hours = [0, 5, 23, 26, 30, 71, 72, 100, 101]  # crosses empty days
+    rows = [(k, T0 + dt.timedelta(hours=h), i, float(i * 10)) for k in (1, 2) for i, h in enumerate(hours)]
+    df = spark.createDataFrame(rows, "k long, time timestamp, id long, v double")
+    got = previous_values(df, ["k"], ["time", "v"], tie=["id"])
+    w = Window.partitionBy("k").orderBy("time", "id")
+    want = df.select("k", "id", F.lag("time").over(w).alias("pt"), F.lag("v").over(w).alias("pv"))
+    a = sorted((r["k"], r["id"], r["_prev_time"], r["_prev_v"]) for r in got.collect())
+    b = sorted((r["k"], r["id"], r["pt"], r["pv"]) for r in want.collect())
+    assert a == b
