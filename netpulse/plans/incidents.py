@@ -204,8 +204,8 @@ def aps_offline(ap_inventory: DataFrame, sites: DataFrame, gaps: DataFrame, sinc
         F.count_if(~F.col("state").eqNullSafe(F.lit(1))).alias("offline"),
         F.count(F.lit(1)).alias("total"),
     )
-    site_w = Window.partitionBy("site_id")
-    per_bucket = per_bucket.withColumn("baseline", F.percentile(F.col("offline"), 0.5).over(site_w))
+    baseline = per_bucket.groupBy("site_id").agg(F.percentile(F.col("offline"), 0.5).alias("baseline"))
+    per_bucket = per_bucket.join(baseline, "site_id")
     margin = F.greatest(F.lit(3.0), F.bround(F.lit(0.05) * F.col("total"), 0))
     per_bucket = per_bucket.withColumn("flagged", F.col("offline") >= F.col("baseline") + margin)
     runs = flag_runs(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from netpulse.functions.formatting import model_name
 from netpulse.functions.timecols import ts_lit
 from netpulse.operators.latest import latest_per_key
+from netpulse.operators.ranking import positions_within
 
 FRESH_WIFI = 15 * 60
 FRESH_PORTS = 2 * 3600
@@ -212,12 +213,12 @@ def ap_status(ap_inventory: DataFrame, sites: DataFrame, as_of) -> DataFrame:
         .when(F.coalesce((F.col("cpu_pct") >= 70) | (F.col("satisfaction") < 70), F.lit(False)), "warn")
         .otherwise("ok"),
     )
-    w = Window.partitionBy("customer_id").orderBy(
+    order = [
         F.when(F.col("status") == "offline", 0).otherwise(1),
         F.col("ap_name").asc_nulls_last(),
         F.col("ap_mac").asc_nulls_last(),
-    )
-    return rows.withColumn("position", F.row_number().over(w))
+    ]
+    return positions_within(rows, ["customer_id"], order)
 
 
 def ap_load(ap_inventory: DataFrame, sites: DataFrame, as_of, top: int = 40) -> DataFrame:
@@ -327,10 +328,7 @@ def interface_problems(
         .withColumn("down", down)
         .filter((F.col("errors") > 0) | (F.col("down") & F.col("uplink")))
     )
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("errors").desc(), F.col("router").asc(), F.col("interface_name").asc()
-    )
-    return rows.select(
+    rows = rows.select(
         "customer_id",
         "router",
         F.col("interface_name").alias("interface"),
@@ -341,8 +339,8 @@ def interface_problems(
         "uplink",
         "errors",
         detail.alias("detail"),
-        F.row_number().over(w).alias("position"),
     )
+    return positions_within(rows, ["customer_id"], [F.col("errors").desc(), F.col("router").asc(), F.col("interface").asc()])
 
 
 def hardware_health(health_metrics: DataFrame, routers: DataFrame, as_of) -> DataFrame:
@@ -389,7 +387,5 @@ def dhcp_status(dhcp_pool_metrics: DataFrame, routers: DataFrame, as_of) -> Data
         F.col("active_leases").alias("used"),
         pct.alias("pct"),
     )
-    w = Window.partitionBy("customer_id").orderBy(
-        F.col("pct").desc_nulls_last(), F.col("router").asc(), F.col("pool").asc()
-    )
-    return rows.withColumn("position", F.row_number().over(w))
+    order = [F.col("pct").desc_nulls_last(), F.col("router").asc(), F.col("pool").asc()]
+    return positions_within(rows, ["customer_id"], order)
