@@ -292,19 +292,27 @@ def conntrack_full(spark: SparkSession, data_dir: str, since=D.start, now=D.end)
 
 
 def incident_watch(spark: SparkSession, data_dir: str, since=D.start, now=D.end, stored: DataFrame | None = None) -> DataFrame:
-    """One detection pass merged into `stored` (an empty incident table by default)."""
+    """One detection pass merged into `stored` (an empty incident table by default).
+
+    The six detectors run without gap attribution and the monitoring-gap
+    flag is set once on their union.
+    """
     L = lake(spark, data_dir)
 
     def build():
+        accepted = _accepted(spark, data_dir)
         found = INC.incident_rows(
-            router_unreachable(spark, data_dir, since, now),
-            internet_down(spark, data_dir, since, now),
-            uplink_down(spark, data_dir, since, now),
-            aps_offline(spark, data_dir, since, now),
-            dhcp_full(spark, data_dir, since, now),
-            conntrack_full(spark, data_dir, since, now),
+            INC.router_unreachable(accepted, L.routers, None, since, now),
+            INC.internet_down(P.metric_table(L, "path_metrics"), L.routers, None, since, now),
+            INC.uplink_down(
+                P.metric_table(L, "interface_metrics"), P.metric_table(L, "uplink_metrics"), L.routers, None, since, now
+            ),
+            INC.aps_offline(W.device_rows(L), L.sites, None, since, now),
+            INC.dhcp_full(P.metric_table(L, "dhcp_pool_metrics"), L.routers, None, since, now),
+            INC.conntrack_full(P.metric_table(L, "router_metrics"), L.routers, None, since, now),
         )
-        return INC.merge_incidents(None, found)
+        marked = INC.mark_incident_gaps(found, monitoring_gaps(spark, data_dir, since, now), now)
+        return INC.merge_incidents(None, marked)
 
     if stored is not None:
         return INC.merge_incidents(stored, build())

@@ -85,8 +85,11 @@ def mark_gaps(incidents: DataFrame, gaps: DataFrame, now, keys: list[str]) -> Da
 
     Each incident is expanded into the 5-minute bucket starts it covers (at
     most the look-back's bucket count) and equi-joined with the gap buckets,
-    so no range join is needed; `keys` identify an incident.
+    so no range join is needed; `keys` identify an incident.  Without gap
+    buckets (`gaps` is None) the flag is left NULL for a later, combined pass.
     """
+    if gaps is None:
+        return incidents.withColumn("monitoring_gap", F.lit(None).cast("boolean"))
     step = 300 * 1_000_000
     s = F.unix_micros(F.col("started_at"))
     e = F.unix_micros(F.coalesce(F.col("ended_at"), ts_lit(now)))
@@ -284,6 +287,15 @@ INCIDENT_COLUMNS = [
 ]
 
 
+def mark_incident_gaps(incidents: DataFrame, gaps: DataFrame, now) -> DataFrame:
+    """Set monitoring_gap on incident-table rows in one pass for all detectors."""
+    keyed = incidents.drop("monitoring_gap").withColumn(
+        "_rid", F.coalesce(F.col("router_id"), F.lit(-1).cast("long"))
+    ).withColumn("_sid", F.coalesce(F.col("site_id"), F.lit(-1).cast("long")))
+    keys = ["customer_id", "kind", "_rid", "_sid", "subject", "started_at"]
+    return mark_gaps(keyed, gaps, now, keys).drop("_rid", "_sid").select(*INCIDENT_COLUMNS)
+
+
 def incident_rows(
     unreachable: DataFrame, down: DataFrame, uplinks: DataFrame, aps: DataFrame, dhcp: DataFrame, conntrack: DataFrame
 ) -> DataFrame:
