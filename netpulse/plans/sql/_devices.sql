@@ -1,0 +1,20 @@
+devices AS (
+    SELECT DISTINCT d.* FROM wifi_devices d JOIN sites s USING (site_id) WHERE s.customer_id IS NOT NULL
+),
+ap_rows AS (
+    SELECT d.polled_at AS time, d.poll_id, d.site_id,
+           CASE WHEN d.vendor = 'unifi' THEN d.mac ELSE d.mac END AS ap_mac,
+           CASE WHEN d.vendor = 'unifi' THEN d.name ELSE coalesce(nullif(d.alias, ''), d.name) END AS ap_name,
+           d.model, d.cpu AS cpu_pct, d.mem AS mem_pct,
+           CASE WHEN d.vendor = 'unifi' THEN d.state WHEN d.online_status = 'ON' THEN 1 ELSE 0 END AS state,
+           d.satisfaction, d.num_sta,
+           CASE WHEN d.vendor = 'unifi' THEN list_filter(d.radio_stats, lambda r: r.radio = 'ng')[-1].cu_total ELSE d.radio1_util END AS util_2g,
+           CASE WHEN d.vendor = 'unifi' THEN list_filter(d.radio_stats, lambda r: r.radio = 'na')[-1].cu_total ELSE d.radio2_util END AS util_5g
+    FROM devices d WHERE d.vendor = 'unifi' OR d.device_type = 'AP'
+),
+latest_aps AS (
+    SELECT s.customer_id, a.ap_mac, arg_max(a, (a.time, a.poll_id)) AS r
+    FROM ap_rows a JOIN sites s USING (site_id)
+    WHERE a.time > TIMESTAMPTZ '2024-03-05 23:45:00+00' AND a.time <= TIMESTAMPTZ '2024-03-06 00:00:00+00'
+    GROUP BY s.customer_id, a.ap_mac
+)
