@@ -334,7 +334,8 @@ def _flows(spark, data_dir):
 def _flows_numbered(spark, data_dir):
     """Kept flows with both addresses parsed once, shared by the flow rollups."""
     L = lake(spark, data_dir)
-    return L.derived("flows_numbered", lambda: FW.with_addresses(_flows(spark, data_dir)))
+    columns = ["ts", "exporter_ip", "src_addr", "dst_addr", "proto", "bytes", "packets"]
+    return L.derived("flows_numbered", lambda: FW.with_addresses(_flows(spark, data_dir).select(*columns)))
 
 
 def flow_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
