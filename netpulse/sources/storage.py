@@ -30,8 +30,7 @@ def work_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for written tables")
     path = tempfile.mkdtemp(prefix="netpulse-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
-    return path
+    return spark.sparkContext.getCheckpointDir() or path
 
 
 def new_location(spark: SparkSession, name: str) -> str:
