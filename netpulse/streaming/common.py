@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netpulse.sources.storage import BatchTable
+from netpulse.sources.tables import spread
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -45,10 +46,16 @@ def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], c
 
     A long-running deployment uses the same handler with a processing-time
     trigger instead; the checkpoint makes a restart resume where it stopped.
+    A batch read from few files is dealt over all cores before the handler's
+    parsing (see sources.tables.spread).
     """
+
+    def spread_then_handle(batch: DataFrame, batch_id: int) -> None:
+        handle(spread(batch), batch_id)
+
     query = (
         stream.writeStream.queryName(name)
-        .foreachBatch(handle)
+        .foreachBatch(spread_then_handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

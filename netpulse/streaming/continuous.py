@@ -123,7 +123,7 @@ def stream_flow_rollups(spark: SparkSession, flows_path: str, ip_ranges: DataFra
              for n in ("traffic_hourly", "provider_hourly", "user_hourly", "client_minute")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept = FS.flow_ingest(batch).persist()
+        kept = FW.with_addresses(FS.flow_ingest(batch)).persist()
         parts["traffic_hourly"].write(FW.traffic_hourly(kept), batch_id)
         parts["provider_hourly"].write(FW.provider_hourly(kept, cdn, asn), batch_id)
         parts["user_hourly"].write(FW.user_hourly(kept), batch_id)
