@@ -38,3 +38,23 @@ def test_ingest_stream_dedupes_across_batches(spark, data_root):
     key = F.col("push_id")
     assert streamed.count() == streamed.select(key).distinct().count()
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_restart_resumes_without_duplicates(spark, data_root):
+    from netpulse.plans import flows as FW
+    from netpulse.sources import flows as FS
+    from netpulse.streaming import continuous as C
+
+    src = os.path.join(data_root, "sf0.001")
+    records = spark.read.parquet(f"{src}/flow_records.parquet")
+    ranges = spark.read.parquet(f"{src}/ip_ranges.parquet")
+    landing = new_location(spark, "landing-flows")
+    out_root = new_location(spark, "flow-rollups")
+    first, second = records.randomSplit([0.6, 0.4], seed=7)
+    first.write.parquet(landing)
+    C.stream_flow_rollups(spark, landing, ranges, out_root, max_files_per_trigger=1)
+    # More records land after a stop; the restarted query reads only those.
+    second.write.mode("append").parquet(landing)
+    resumed = C.stream_flow_rollups(spark, landing, ranges, out_root, max_files_per_trigger=1)
+    batch = FW.traffic_hourly(FS.flow_ingest(records))
+    assert sorted(map(tuple, resumed.collect())) == sorted(map(tuple, batch.collect()))
