@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""SQL statements (DuckDB dialect) stating what some jobs return.
 
 Each `<job>.sql` computes the job's rows directly from the landed tables
 (registered as views under their table names).  Tests compare the Spark jobs
@@ -14,7 +14,7 @@ HERE = Path(__file__).parent
 INCLUDE = "-- include: "
 
 
-def reference_sql(name: str) -> str:
+def sql_statement(name: str) -> str:
     lines = []
     for line in (HERE / f"{name}.sql").read_text().splitlines():
         if line.startswith(INCLUDE):

@@ -1,4 +1,4 @@
-"""Spark jobs against their DuckDB reference statements, over the sf0.01 tables."""
+"""Spark jobs against the DuckDB statements of what they return, over the sf0.01 tables."""
 
 import datetime as dt
 import decimal
@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from netpulse import jobs
-from netpulse.plans.sql import available, reference_sql
+from netpulse.plans.sql import available, sql_statement
 
 TABLES = ["customers", "routers", "sites", "exporter_blocks", "ip_ranges", "router_pushes", "wifi_devices",
           "wifi_clients", "flow_records", "log_lines", "config_uploads", "form_posts"]
@@ -42,11 +42,11 @@ def key(row):
 
 
 @pytest.mark.parametrize("name", available())
-def test_matches_reference(spark, duck, data_root, name):
+def test_matches_statement(spark, duck, data_root, name):
     got_df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.01"))
     cols = got_df.columns
     got = sorted((tuple(norm(r[c]) for c in cols) for r in got_df.collect()), key=key)
-    ref = duck.execute(reference_sql(name))
+    ref = duck.execute(sql_statement(name))
     ref_cols = [d[0] for d in ref.description]
     idx = [ref_cols.index(c) for c in cols]
     want = sorted((tuple(norm(r[i]) for i in idx) for r in ref.fetchall()), key=key)
