@@ -94,3 +94,51 @@ def clean_counter(text: Column) -> Column:
     """A printed counter ('1 234', '1,234', empty or NULL) as a number; nil is 0."""
     bare = F.regexp_replace(F.coalesce(text, F.lit("")), "[ ,]", "")
     return F.when(bare == "", F.lit(0).cast("long")).otherwise(bare.try_cast("long"))
+
+
+# The six gauges an older router reports, in push order, with their units.
+V6_SENSORS = [
+    ("voltage", "V"),
+    ("current", "mA"),
+    ("temperature", "C"),
+    ("cpu-temperature", "C"),
+    ("power-consumption", "W"),
+    ("fan1-speed", "RPM"),
+]
+TENTHS_SENSORS = ("voltage", "power-consumption")
+
+
+def tenths_text(raw: Column) -> Column:
+    """Integer tenths as text with one decimal ('243' -> '24.3'); empty stays empty."""
+    n = F.trim(raw).try_cast("long")
+    whole = (n - F.pmod(n, F.lit(10))) / 10
+    text = F.concat(whole.cast("long").cast("string"), F.lit("."), F.pmod(n, F.lit(10)).cast("string"))
+    return F.when(n.isNotNull(), text).otherwise(F.coalesce(raw, F.lit("")))
+
+
+def resource_readings(readings: DataFrame) -> DataFrame:
+    """Counters and used/total memory and disk from printed readings.
+
+    Input text columns: rx_bytes, tx_bytes, total_memory, free_memory,
+    total_hdd, free_hdd (printed with spaces or commas, or missing).
+    """
+    c = {k: clean_counter(F.col(k)) for k in ("rx_bytes", "tx_bytes", "total_memory", "free_memory", "total_hdd", "free_hdd")}
+    return readings.select(
+        "router_id", "time",
+        c["rx_bytes"].alias("rx_bytes"), c["tx_bytes"].alias("tx_bytes"),
+        (c["total_memory"] - c["free_memory"]).alias("ram_used_bytes"), c["total_memory"].alias("ram_total_bytes"),
+        (c["total_hdd"] - c["free_hdd"]).alias("disk_used_bytes"), c["total_hdd"].alias("disk_total_bytes"),
+    )
+
+
+def v6_health_rows(readings: DataFrame) -> DataFrame:
+    """The six gauge columns of an older router as (name, value, unit) rows."""
+    rows = F.array(*[
+        F.struct(
+            F.lit(name).alias("name"),
+            (tenths_text(F.col(name)) if name in TENTHS_SENSORS else F.coalesce(F.col(name), F.lit(""))).alias("value"),
+            F.lit(unit).alias("unit"),
+        )
+        for name, unit in V6_SENSORS
+    ])
+    return readings.select("router_id", "time", F.inline(rows))
