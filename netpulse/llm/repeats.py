@@ -30,7 +30,7 @@ from netpulse.llm.textcols import Words, packed, shingles, unpacked, words
 BLOCK = 25
 WINDOW = 2 * BLOCK
 #: Shelves and buckets for each shuffle partition; more of them even out the partitions.
-SHELVES, BUCKETS = 8, 2
+SHELVES, BUCKETS = 4, 1
 
 _PROBES = "bucket int, shelf int, hashes binary, docs binary, blocks binary"
 _HITS = "shelf int, docs binary"
