@@ -4,6 +4,5 @@ gapfill      every time bucket for every series present (outer join on a grid)
 latest       newest row per key (max_by aggregate, map-side combinable)
 runs         gaps-and-islands over flagged buckets
 rates        per-series counter deltas turned into rates (lag window)
-rangejoin    IPv4 range lookup as an equi-join on address bins
-merge        keyed upsert of a new batch into a stored table
+ranking      top rows per group and positions in a total order
 """

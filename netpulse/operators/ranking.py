@@ -15,6 +15,8 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from netpulse.sources.storage import computed_once
+
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, name: str = "position") -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order)
@@ -30,7 +32,8 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     per-partition counts are one row per partition, so that side is bounded
     by the partition count, not by the data.
     """
-    ordered = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    # Counts and rows must come from one sort: a second one may cut its partitions elsewhere.
+    ordered = computed_once(df.orderBy(*order).withColumn("_part", F.spark_partition_id()))
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

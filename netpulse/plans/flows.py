@@ -147,9 +147,7 @@ def provider_lookup(addresses: DataFrame, cdn: DataFrame, asn: DataFrame, ip_col
                    F.lit(None).cast("string").alias("label"), "asn", "org")
     )
     ips = addresses.select(ip_col).distinct().withColumn("_bin", F.shiftright(F.col(ip_col), BIN_SHIFT))
-    hits = ips.join(_bins(ranges), "_bin", "left").filter(
-        F.col("range_id").isNull() | F.col(ip_col).between(F.col("ip_start"), F.col("ip_end"))
-    )
+    hits = ips.join(_bins(ranges), "_bin").filter(F.col(ip_col).between(F.col("ip_start"), F.col("ip_end")))
     cdn_order = F.when(F.col("_cdn"), F.struct("ip_start", "ip_end", "range_id"))
     asn_order = F.when(~F.col("_cdn"), F.struct("ip_start", "range_id"))
     best = hits.groupBy(ip_col).agg(
@@ -161,7 +159,8 @@ def provider_lookup(addresses: DataFrame, cdn: DataFrame, asn: DataFrame, ip_col
     label = F.when(F.col("_label").isNotNull() & (F.col("_label") != ""), F.col("_label")).otherwise(
         F.concat(org, F.lit(" (AS"), asn_no, F.lit(")"))
     )
-    return best.select(ip_col, label.alias("provider"))
+    # Addresses that no range holds keep their row.
+    return ips.select(ip_col).join(best, ip_col, "left").select(ip_col, label.alias("provider"))
 
 
 # ------------------------------------------------------------------ F7-F10

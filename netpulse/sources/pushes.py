@@ -257,8 +257,8 @@ def dhcp_pool_metrics(accepted: DataFrame) -> DataFrame:
     ).otherwise(F.lit(0.0))
     return e.select(
         "time", "router_id", "push_id", "pool_name",
-        F.col("total_addresses").cast("int").alias("total_addresses"),
-        F.col("active_leases").cast("int").alias("active_leases"),
+        F.col("total_addresses").try_cast("int").alias("total_addresses"),
+        F.col("active_leases").try_cast("int").alias("active_leases"),
         util.alias("utilization_pct"),
     )
 

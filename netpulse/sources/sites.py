@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from netpulse.functions.text import strip
 from netpulse.operators.ranking import global_position
+from netpulse.sources.storage import computed_once
 
 SITE_LIST_SCHEMA = T.StructType(
     [T.StructField("data", T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
@@ -31,18 +32,18 @@ def flat_site_lists(lists: DataFrame) -> DataFrame:
     ).filter(F.col("site_name").isNotNull())
 
 
-def building_nodes(trees: DataFrame, max_depth: int = 64) -> DataFrame:
+def building_nodes(trees: DataFrame) -> DataFrame:
     """(controller_id, site_name, site_desc, seen_at) for every BUILDING node of group trees.
 
     The tree is walked level by level with variant_explode: each level keeps
     the object and array children of the previous one, so the work is the
-    size of the tree and no recursion runs in Python.  The loop stops at the
-    first empty level (one small check per level) or at `max_depth`.
+    size of the tree and no recursion runs in Python.  Each level is
+    computed once; the loop stops at the first empty one, however deep it is.
     """
     frontier = trees.select("controller_id", F.col("received_at").alias("seen_at"),
                             F.parse_json("body").alias("v"))
     found = None
-    for _ in range(max_depth):
+    while True:
         kind = F.expr("schema_of_variant(v)")
         is_obj = kind.startswith("OBJECT")
         gid = F.expr("try_variant_get(v, '$.groupId', 'string')")
@@ -56,7 +57,7 @@ def building_nodes(trees: DataFrame, max_depth: int = 64) -> DataFrame:
             "seen_at",
         )
         found = hits if found is None else found.unionByName(hits)
-        frontier = _children(frontier)
+        frontier = computed_once(_children(frontier))
         if frontier.isEmpty():
             break
     return found
@@ -163,7 +164,7 @@ def inventory_import(stored: DataFrame, csv_rows: DataFrame, token_salt: str) ->
         numbered.select(
             (base + F.col("_n")).cast("long").alias("router_id"),
             "customer_id", "identity_name", token.alias("auth_token"),
-            *updatable,
+            *updatable, F.lit(False).alias("flow_enabled"),
         )
     )
     for f in stored.schema.fields:

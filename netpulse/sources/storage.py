@@ -38,6 +38,14 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, so that every later read sees the same ones."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(work_dir(df.sparkSession))
+    return df.checkpoint()
+
+
 class BatchTable:
     """A Parquet table written by numbered batches, one partition per batch."""
 

@@ -312,6 +312,9 @@ def stream_abuse_alerts(spark: SparkSession, flows_path: str, exporter_map: Data
     run_available(file_stream(spark, flows_path, max_files_per_trigger), handle,
                   f"{out_root}/_checkpoints/abuse", "abuse_watch")
     latest = _latest_version(flags)
+    if latest is None:  # no client was ever flagged
+        minutes = FW.client_minute(FS.flow_ingest(spark.read.parquet(flows_path).limit(0)))
+        latest = FW.abuse_flags(minutes, exporter_map, routers, start, end)
     return FW.merge_abuse_events(latest.drop("batch_id"))
 
 
@@ -347,7 +350,11 @@ def stream_log_alerts(spark: SparkSession, logs_path: str, start, end, out_root:
     run_available(file_stream(spark, logs_path, max_files_per_trigger), handle,
                   f"{out_root}/_checkpoints/log_alerts", "log_alerts")
     thresholds = spark.createDataFrame([(r.name, r.threshold) for r in rules], "rule string, threshold long")
-    summed = counts.read().groupBy("rule", "_t", *LG.STREAM_LABELS).agg(F.sum("count").alias("count"))
+    found = counts.read()
+    if found is None:  # no line ever matched a rule
+        hits = LG._rule_hits(LD.log_ingest(spark.read.parquet(logs_path).limit(0)), rules[0])
+        found = hits.withColumn("count", F.lit(0).cast("long"))
+    summed = found.groupBy("rule", "_t", *LG.STREAM_LABELS).agg(F.sum("count").alias("count"))
     return (
         summed.join(F.broadcast(thresholds), "rule")
         .filter(F.col("count") > F.col("threshold"))
