@@ -6,15 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.sources.storage import work_dir
-
-
-def saved(rows: DataFrame) -> DataFrame:
-    """The rows, computed once and kept in the cluster's shared checkpoint folder."""
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(work_dir(rows.sparkSession))
-    return rows.checkpoint()
+from netpulse.sources.storage import computed_once
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -25,7 +17,7 @@ def connected(links: DataFrame) -> DataFrame:
     are only linked with themselves have no row.
     """
     low, high = F.least("a", "b"), F.greatest("a", "b")
-    stars = saved(links.select(high.alias("a"), low.alias("b")).where("a > b").distinct())
+    stars = computed_once(links.select(high.alias("a"), low.alias("b")).where("a > b").distinct())
     state = None
     while state != (state := stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()):
         both = stars.union(stars.select("b", "a"))
@@ -33,7 +25,7 @@ def connected(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        stars = saved(small.union(least).distinct())
+        stars = computed_once(small.union(least).distinct())
     return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).union(stars.select("b", "b").distinct())
 
 

@@ -27,8 +27,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.llm.components import connected, roots, saved
+from netpulse.llm.components import connected, roots
 from netpulse.llm.textcols import mixed, packed, shingles, slices, unpacked, words
+from netpulse.sources.storage import computed_once
 
 #: Counters of the frequency sketch, and the pieces it is added up in.
 COUNTERS, PIECES, SALTS = 1 << 20, 32, 64
@@ -251,7 +252,7 @@ def copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
     at least `percent` of the union; component_id is the smallest id reachable.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    links = saved(_candidates(rows, size, percent).distinct())
+    links = computed_once(_candidates(rows, size, percent).distinct())
     verified = _verified(rows, links.where("not sure").select("a", "b"), size, percent)
     found = connected(verified.union(links.where("sure").select("a", "b")))
     return found.withColumnsRenamed({"node": key, "component": "component_id"})

@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from netpulse.llm.components import connected, roots, saved
+from netpulse.llm.components import connected, roots
+from netpulse.sources.storage import computed_once
 
 #: Vectors of a lattice point that are compared at once.
 BLOCK = 2000
@@ -150,7 +151,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, lattice: Lattice = Latti
         some = np.flatnonzero(n_links)
         return pa.table({"a": nodes[some], "b": nodes[root[some]], "n": n_links[some].astype(np.int64)})
 
-    links = saved(parts.groupBy("lot", "low", "high").applyInArrow(compared, "a long, b long, n long"))
+    links = computed_once(parts.groupBy("lot", "low", "high").applyInArrow(compared, "a long, b long, n long"))
     counts = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     groups = connected(links.select("a", "b")).withColumnRenamed("node", "class")
     classed = usable.join(classes.select("v", F.col("id").alias("class"), "weight"), "v").select("id", "class", "weight")
