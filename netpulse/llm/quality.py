@@ -112,7 +112,11 @@ def measured(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFr
 
 
 def ledger(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Measurements of every document and `failed`, the mask of the rules it fails."""
+    """Measurements of every document and `failed`, the mask of the rules it fails.
+
+    Write the ledger to a table before filtering by its columns; Spark would
+    otherwise repeat the measuring inside the filter.
+    """
     mask = " | ".join(f"(case when {test} then {1 << bit}L else 0L end)" for bit, test in enumerate(RULES.values()))
     return measured(docs, key, text).withColumn("failed", F.expr(mask))
 
@@ -125,7 +129,7 @@ def verdicts(kept_ledger: DataFrame, policy: str) -> DataFrame:
 def ablation(kept_ledger: DataFrame, policy: str) -> DataFrame:
     """Per rule of a policy: documents that fail it, and those that only it rejects."""
     failed = F.col("failed").bitwiseAND(F.lit(bits(POLICIES[policy])))
-    masks = kept_ledger.groupBy(failed.alias("mask")).agg(F.count("*").alias("n")).where("mask <> 0")
+    masks = kept_ledger.groupBy(failed.alias("mask")).agg(F.count("*").alias("n"))
     rules = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(bits((rule,))).alias("bit")) for rule in POLICIES[policy]))
     hits = masks.select("mask", "n", F.explode(rules).alias("r")).where(F.col("mask").bitwiseAND(F.col("r.bit")) != 0)
     alone = F.when(F.col("mask") == F.col("r.bit"), F.col("n")).otherwise(0)

@@ -16,6 +16,7 @@ get equal scores.  `score` reads the key and the text only.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -121,7 +122,7 @@ class ToxicityChain:
         sets = [np.frombuffer(row.words, "<i4") for row in rows]
         at = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int64)
         y = np.array([row.labels for row in rows], float).reshape(-1, len(categories))
-        self.links = fit_chain(np.concatenate([np.empty(0, np.int64), *sets]).astype(np.int64), at, y, np.arange(len(rows)) % FOLDS)
+        self.links = fit_chain(np.concatenate([np.empty(0, np.int64), *sets]).astype(np.int64), at, y, np.array([zlib.crc32(b"%d" % row.id) % FOLDS for row in rows], int))
 
     def score(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Key of every document and the probabilities of the categories."""
