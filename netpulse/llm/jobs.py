@@ -9,7 +9,7 @@ from netpulse.llm import html_text, language, near_copies, packing, piece_codec,
 
 
 #: Probability from which a document counts as toxic; single insults in long texts stay below one half.
-TOXIC_FROM = 0.25
+TOXIC_FROM = 0.3
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

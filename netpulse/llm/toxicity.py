@@ -31,8 +31,9 @@ FOLDS = 3
 STEM_BYTES = 4
 #: Fewer documents of the sample than this say nothing about a word.
 LEAST_DOCUMENTS = 10
-STEPS = 120
-SHRINKAGE = 5e-4
+STEPS = 200
+SHRINKAGE = 1.5e-3
+RATE = 0.3
 
 
 def word_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +75,7 @@ class Link:
             wrong = (1 / (1 + np.exp(-np.clip(_sums(weights[column], at) + inputs @ dense, -30, 30))) - labels) / n
             slope = np.bincount(column, wrong[doc], len(seen))
             squares += slope**2
-            rate = 0.5 / np.sqrt(squares)
+            rate = RATE / np.sqrt(squares)
             weights -= rate * slope
             weights = np.sign(weights) * np.maximum(np.abs(weights) - rate * SHRINKAGE, 0)
             slope = wrong @ inputs
