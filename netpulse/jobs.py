@@ -12,6 +12,7 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from netpulse.plans import configs as CF
 from netpulse.plans import fleet as FL
@@ -537,19 +538,14 @@ def report_run(spark: SparkSession, data_dir: str, start=D.start, end=D.end) ->
     )
 
 
-REPORT_DATASETS = (
-    "traffic_series", "path_series", "resource_series", "client_count_series", "wifi_quality_series",
-    "period_kpis", "current_kpis", "ap_status", "top_providers", "top_users",
-)
-
-
 def write_report_datasets(spark: SparkSession, data_dir: str, out_dir: str, start=D.start, end=D.end) -> DataFrame:
-    """Write each report dataset for all customers, partitioned by customer_id.
+    """Write each report dataset for all customers with a report address, partitioned by customer_id.
 
     Returns one row per dataset with its row count.  Datasets are computed
     fleet-wide, so a customer with odd data cannot stop the others.
     """
     s, e = to_datetime(start), to_datetime(end)
+    addressed = lake(spark, data_dir).customers.filter(F.col("report_email") != "").select("customer_id")
     built = {
         "traffic_series": traffic_series(spark, data_dir, start, end),
         "path_series": path_series(spark, data_dir, start, end)
@@ -563,13 +559,18 @@ def write_report_datasets(spark: SparkSession, data_dir: str, out_dir: str, star
         "top_providers": top_providers(spark, data_dir, start, end),
         "top_users": top_users(spark, data_dir, start, end),
         "sla_monthly": SL.sla_monthly(_sla_rows(spark, data_dir), s, e),
+        "ticket_log": ticket_log(spark, data_dir, s, e),
         "sla_period": SL.sla_period(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
         "sla_ytd": SL.sla_ytd(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
     }
     counts = []
     for name, df in built.items():
-        df.write.mode("overwrite").partitionBy("customer_id").parquet(f"{out_dir.rstrip('/')}/{name}")
-        counts.append((name, spark.read.parquet(f"{out_dir.rstrip('/')}/{name}").count()))
+        table = BatchTable(spark, f"{out_dir.rstrip('/')}/{name}")
+        # One or few files per customer, however many tasks computed its rows.
+        rows = df.join(addressed, "customer_id", "left_semi").repartition("customer_id")
+        table.write(rows, 0, partition_by=("customer_id",))
+        written = table.read()
+        counts.append((name, 0 if written is None else written.count()))
     return spark.createDataFrame(counts, "dataset string, rows long")
 
 
@@ -640,6 +641,12 @@ def _path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def _data_end(spark: SparkSession, path: str, micros: str) -> _dt.datetime:
+    """End of the hour of the newest row, up to which alerts are evaluated."""
+    newest = spark.read.parquet(path).agg(F.max(F.expr(micros))).first()[0] or 0
+    return _dt.datetime.fromtimestamp(-(-newest // 3_600_000_000) * 3600, _dt.timezone.utc)
+
+
 def stream_ingest(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     L = lake(spark, data_dir)
     root = new_location(spark, "stream-ingest")
@@ -660,6 +667,7 @@ def stream_flow_rollups(spark: SparkSession, data_dir: str, max_files_per_trigge
 def stream_metric_rollups(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     L = lake(spark, data_dir)
     root = new_location(spark, "stream-metric-rollups")
+    ST_.stream_wifi_rollup(spark, _path(data_dir, "wifi_clients"), L.wifi_devices, L.sites, root, max_files_per_trigger)
     return ST_.stream_metric_rollups(spark, _path(data_dir, "router_pushes"), L.routers, root, max_files_per_trigger)
 
 
@@ -671,17 +679,19 @@ def stream_incidents(spark: SparkSession, data_dir: str, max_files_per_trigger:
     )
 
 
-def stream_abuse_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end,
+def stream_abuse_alerts(spark: SparkSession, data_dir: str, start=D.start, end=None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     L = lake(spark, data_dir)
     root = new_location(spark, "stream-abuse")
+    end = end or _data_end(spark, _path(data_dir, "flow_records"), "time_received_ns div 1000")
     return ST_.stream_abuse_alerts(
         spark, _path(data_dir, "flow_records"), exporter_sync(spark, data_dir), L.routers, start, end, root,
         max_files_per_trigger,
     )
 
 
-def stream_log_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end,
+def stream_log_alerts(spark: SparkSession, data_dir: str, start=D.start, end=None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     root = new_location(spark, "stream-log-alerts")
+    end = end or _data_end(spark, _path(data_dir, "log_lines"), "unix_micros(received_at)")
     return ST_.stream_log_alerts(spark, _path(data_dir, "log_lines"), start, end, root, max_files_per_trigger)

@@ -23,12 +23,12 @@ from netpulse.sources.storage import BatchTable
 def write_fact_table(df: DataFrame, table: BatchTable, entity: str, time_col: str, batch_id: int) -> None:
     """Append one batch partitioned by UTC date, rows ordered by entity then time.
 
-    Rows are shuffled by (date, entity) so each task writes few date folders,
-    then sorted within the task.  The batch replaces its own partition, so a
-    replay does not duplicate rows.
+    Rows are dealt by ranges of (date, entity, time), so that files follow the
+    order and a busy entity's day is spread over tasks.  The batch replaces its
+    own partition, so a replay does not duplicate rows.
     """
     dated = df.withColumn("date", utc_date(F.col(time_col)))
-    ordered = dated.repartition("date", entity).sortWithinPartitions("date", entity, time_col)
+    ordered = dated.repartitionByRange("date", entity, time_col).sortWithinPartitions("date", entity, time_col)
     table.write(ordered, batch_id, partition_by=("date",))
 
 

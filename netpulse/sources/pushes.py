@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from netpulse.sources.tables import Lake
 
-INT_RE = r"^-?[0-9]+$"
+INT_RE = r"^-?[0-9]+(\.0*)?$"
 FLOAT_RE = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?$"
 TRUE_WORDS = ["true", "1", "yes", "on", "t", "y"]
 FALSE_WORDS = ["false", "0", "no", "off", "f", "n"]
@@ -54,7 +54,7 @@ ARRAY_FIELDS = {
         "jitter_ms": ("float", False),
     },
     "dhcp_pools": {
-        "pool_name": ("str", True), "total_addresses": ("int", True), "active_leases": ("int", True),
+        "pool_name": ("str", True), "total_addresses": ("count", True), "active_leases": ("count", True),
     },
     "uplinks": {
         "label": ("str", True), "interface": ("str", True),
@@ -93,7 +93,18 @@ METRICS_SCHEMA = T.StructType(
     + [T.StructField(CORRUPT, _S)]
 )
 
-_CASTS = {"int": "long", "float": "double"}
+_CASTS = {"int": "long", "count": "int", "float": "double"}
+
+# Text fields that hold something else than text, and lists that are null: the
+# parsed document no longer shows either.  Quotes inside a text are escaped, so
+# a quoted name before a colon is always a key.
+_TEXT_NAMES = {n for fields in (TOP_FIELDS, *ARRAY_FIELDS.values()) for n, (kind, _) in fields.items() if kind == "str"}
+WRONG_KIND = rf'"(?:{"|".join(sorted(_TEXT_NAMES))})"\s*:\s*[^"\sn]|"(?:{"|".join(ARRAY_FIELDS)})"\s*:\s*null'
+
+
+def _number(c: Column, kind: str) -> Column:
+    """The number a text stands for, else NULL; whole numbers may be written as 12.0."""
+    return (c if kind == "float" else F.regexp_replace(c, r"\.0*$", "")).try_cast(_CASTS[kind])
 
 
 def _leaf_ok(c: Column, kind: str, required: bool) -> Column:
@@ -102,7 +113,7 @@ def _leaf_ok(c: Column, kind: str, required: bool) -> Column:
     elif kind == "bool":
         ok = F.lower(c).isin(TRUE_WORDS + FALSE_WORDS)
     else:
-        ok = c.rlike(INT_RE if kind == "int" else FLOAT_RE) & c.try_cast(_CASTS[kind]).isNotNull()
+        ok = c.rlike(FLOAT_RE if kind == "float" else INT_RE) & _number(c, kind).isNotNull()
     return (c.isNotNull() & ok) if required else (c.isNull() | ok)
 
 
@@ -111,7 +122,7 @@ def _typed(c: Column, kind: str) -> Column:
         return c
     if kind == "bool":
         return F.when(F.lower(c).isin(TRUE_WORDS), True).when(F.lower(c).isin(FALSE_WORDS), False)
-    return c.try_cast(_CASTS[kind])
+    return _number(c, kind)
 
 
 def _element_check(fields):
@@ -165,25 +176,20 @@ def parse_metrics_pushes(pushes: DataFrame, routers: DataFrame) -> DataFrame:
     or 'unknown_token' (checked in that order, body before credentials).
     `payload` holds the typed document for accepted pushes.
     """
-    # Parse and validate where the rows are scanned (fully parallel), then
-    # keep one row per push_id: repeats are exact copies, so parsing a copy
-    # twice is cheaper than parsing after a shuffle.
+    # Repeats go first: the shuffle by push_id moves short texts instead of
+    # typed documents, and parsing runs on all cores however few files landed.
     rows = (
         pushes.filter(F.col("endpoint") == "metrics")
-        .select(
-            "push_id",
-            F.col("received_at").alias("time"),
-            "authorization",
-            F.from_json("body", METRICS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}).alias("p"),
-        )
+        .select("push_id", F.col("received_at").alias("time"), "authorization", "body")
+        .dropDuplicates(["push_id"])
+        .withColumn("p", F.from_json("body", METRICS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
         .withColumn(
             "outcome",
             F.when(F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull(), F.lit("invalid_json"))
-            .when(~_payload_ok(F.col("p")), F.lit("invalid_payload")),
+            .when(~_payload_ok(F.col("p")) | F.col("body").rlike(WRONG_KIND), F.lit("invalid_payload")),
         )
         .withColumn("typed", _typed_payload(F.col("p")))
-        .drop("p")
-        .dropDuplicates(["push_id"])
+        .drop("p", "body")
     )
     rows = _attribute(rows, routers)
     return rows.select(
@@ -203,9 +209,9 @@ def _typed_payload(p: Column) -> Column:
 
 
 def metrics_ingest(lake: Lake) -> DataFrame:
-    """Parsed metrics pushes of a lake, memoised for the session."""
-    return lake.derived(
-        "metrics_pushes", lambda: parse_metrics_pushes(lake.table("router_pushes"), lake.table("routers"))
+    """Stored metrics pushes of a lake; a push is attributed when it lands."""
+    return lake.stored(
+        "metrics_pushes", "router_pushes", lambda new: parse_metrics_pushes(new, lake.routers), "time", unique=("push_id",)
     )
 
 
@@ -257,8 +263,8 @@ def dhcp_pool_metrics(accepted: DataFrame) -> DataFrame:
     ).otherwise(F.lit(0.0))
     return e.select(
         "time", "router_id", "push_id", "pool_name",
-        F.col("total_addresses").try_cast("int").alias("total_addresses"),
-        F.col("active_leases").try_cast("int").alias("active_leases"),
+        "total_addresses",
+        "active_leases",
         util.alias("utilization_pct"),
     )
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,15 @@ def computed_once(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unseen(rows: DataFrame, past: DataFrame | None, unique: Iterable[str]) -> DataFrame:
+    """Rows that don't equal a past row in all `unique` columns; null equals null."""
+    if past is None:
+        return rows
+    past = past.select(*[F.col(c).alias(f"_past_{c}") for c in unique])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_past_{c}")) for c in unique])
+    return rows.join(past, same, "left_anti")
+
+
 class BatchTable:
     """A Parquet table written by numbered batches, one partition per batch."""
 

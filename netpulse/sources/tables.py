@@ -1,18 +1,24 @@
 """Access to the landed raw tables of one data folder.
 
-`Lake(spark, path)` reads `<path>/<table>.parquet` and memoises derived,
-expensive inputs (parsed router pushes, normalised Wi-Fi rows, kept flows) so
-that several jobs in one session share one parse.  Shared inputs are persisted
-with MEMORY_AND_DISK: lost blocks are recomputed from lineage, so a lost
-executor only costs recomputation.
+`Lake(spark, path)` reads `<path>/<table>.parquet`.  Typed rows of a landed
+table are stored: every landed file is parsed once, when a job first needs it,
+and appended to a table partitioned by date under the shared work folder.  Jobs
+read that table, so a period or a look-back is filtered in its scan, and files
+that land later are in the next job's result.  Results that several jobs of a
+session share are kept by `derived` until the folder changes.
 """
 
 from __future__ import annotations
 
 from typing import Callable
+from urllib.parse import unquote
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from netpulse.functions.timecols import utc_date
+from netpulse.sources.storage import BatchTable, new_location, unseen
 
 RAW_TABLES = (
     "customers",
@@ -29,41 +35,52 @@ RAW_TABLES = (
     "form_posts",
 )
 
-# Fact tables whose rows carry the expensive per-row work (JSON bodies, text
-# payloads, address parsing).
-FACT_TABLES = ("router_pushes", "wifi_devices", "wifi_clients", "flow_records", "log_lines", "config_uploads")
-
 _LAKES: dict[tuple[int, str], "Lake"] = {}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Use every core even when a landed table arrives as one unsplittable file.
-
-    A large landing has many files and row groups, so its scan is already
-    parallel and nothing changes.  Only when the scan yields fewer partitions
-    than the cluster's default parallelism are rows dealt round-robin, so that
-    JSON and text parsing do not run in one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 class Lake:
-    """Raw tables of one folder plus memoised derived tables."""
+    """Raw tables of one folder, their stored typed rows and shared results."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._contents: tuple[int, int] | None = None
         self._derived: dict[str, DataFrame] = {}
+        self._tables: dict[str, BatchTable] = {}
+        self._stored: dict[str, tuple[frozenset[str], DataFrame]] = {}
 
     def table(self, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{self.path}/{name}.parquet")
-        return spread(df) if name in FACT_TABLES else df
+        return self.spark.read.parquet(f"{self.path}/{name}.parquet")
+
+    def stored(
+        self, name: str, landed: str, build: Callable[[DataFrame], DataFrame], time_col: str, unique: tuple[str, ...] = ()
+    ) -> DataFrame:
+        """Rows that `build` makes of a landed table, from files that are parsed once each.
+
+        Landed files are never changed, only added.  A row that equals an
+        earlier file's row in all `unique` columns is a repeat and left out.
+        """
+        source = self.table(landed)
+        files = frozenset(source.inputFiles())
+        known, found = self._stored.get(name, (frozenset(), None))
+        if found is not None and files <= known:
+            return found
+        if name not in self._tables:
+            self._tables[name] = BatchTable(self.spark, new_location(self.spark, name))
+        table = self._tables[name]
+        fresh = self.spark.read.schema(source.schema).parquet(*map(unquote, sorted(files - known)))
+        rows = build(fresh)
+        columns = rows.columns
+        if known and unique:
+            rows = unseen(rows, table.read(), unique)
+        table.write(rows.withColumn("date", utc_date(F.col(time_col))), len(known), partition_by=("date",))
+        written = table.read()
+        found = rows if written is None else written.select(*columns)
+        self._stored[name] = (known | files, found)
+        return found
 
     def derived(self, name: str, build: Callable[[], DataFrame], persist: bool = True) -> DataFrame:
-        """Build a derived table once per session; persist it when shared."""
+        """A result that jobs share, built once until the folder changes; lost blocks are recomputed."""
         df = self._derived.get(name)
         if df is None:
             df = build()
@@ -72,6 +89,20 @@ class Lake:
             self._derived[name] = df
         return df
 
+    def refresh(self) -> None:
+        """Forget shared results when files have landed since they were built."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path)
+        summary = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path)
+        contents = (summary.getFileCount(), summary.getLength())
+        if contents != self._contents:
+            self.release()
+            self._contents = contents
+
+    def release(self) -> None:
+        for df in self._derived.values():
+            df.unpersist()
+        self._derived.clear()
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_TABLES:
             return self.table(name)
@@ -79,18 +110,17 @@ class Lake:
 
 
 def lake(spark: SparkSession, path: str) -> Lake:
-    """The shared Lake of a folder for this session."""
+    """The shared Lake of a folder for this session, up to date with what has landed."""
     key = (id(spark), path.rstrip("/"))
     found = _LAKES.get(key)
     if found is None or found.spark is not spark:
         found = Lake(spark, path)
         _LAKES[key] = found
+    found.refresh()
     return found
 
 
 def release(spark: SparkSession) -> None:
-    """Unpersist every memoised table of this session."""
+    """Unpersist every shared result of this session."""
     for key in [k for k in _LAKES if k[0] == id(spark)]:
-        for df in _LAKES[key]._derived.values():
-            df.unpersist()
-        del _LAKES[key]
+        _LAKES.pop(key).release()

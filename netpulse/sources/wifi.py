@@ -140,12 +140,15 @@ def wifi_device_ingest(devices: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def client_rows(lake: Lake) -> DataFrame:
-    """Memoised client_metrics of a lake."""
-    return lake.derived(
-        "client_metrics", lambda: wifi_client_ingest(lake.wifi_clients, lake.wifi_devices, lake.sites)
+    """Stored client_metrics of a lake."""
+    return lake.stored(
+        "client_metrics", "wifi_clients", lambda new: wifi_client_ingest(new, lake.wifi_devices, lake.sites),
+        "time", unique=tuple(CLIENT_COLUMNS),
     )
 
 
 def device_rows(lake: Lake) -> DataFrame:
-    """Memoised ap_inventory of a lake."""
-    return lake.derived("ap_inventory", lambda: wifi_device_ingest(lake.wifi_devices, lake.sites))
+    """Stored ap_inventory of a lake."""
+    return lake.stored(
+        "ap_inventory", "wifi_devices", lambda new: wifi_device_ingest(new, lake.sites), "time", unique=tuple(DEVICE_COLUMNS)
+    )

@@ -13,15 +13,17 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.functions.timecols import bucket5, to_micros
+from netpulse.functions.timecols import bucket5, to_micros, ts_lit
 from netpulse.plans import flows as FW
 from netpulse.plans import incidents as INC
 from netpulse.plans import logs as LG
 from netpulse.plans import maintenance as MT
+from netpulse.plans import series as S
 from netpulse.sources import flows as FS
 from netpulse.sources import landed as LD
 from netpulse.sources import pushes as P
-from netpulse.sources.storage import BatchTable
+from netpulse.sources import wifi as W
+from netpulse.sources.storage import BatchTable, unseen
 from netpulse.streaming.common import Clock, file_stream, not_older_than, older_than, run_available
 
 OUTCOME_COLUMNS = ["push_id", "time", "outcome", "router_id"]
@@ -74,7 +76,8 @@ def stream_ingest(spark: SparkSession, pushes_path: str, routers: DataFrame, out
         for name, build in P.FANOUT.items():
             MT.write_fact_table(build(accepted), fanout[name], "router_id", "time", batch_id)
         fw_fresh = new_pushes(batch.filter(F.col("endpoint") == "firmware"), firmware, batch_id)
-        firmware.write(P.parse_firmware_pushes(fw_fresh, routers).drop("fw"), batch_id)
+        report = [F.col("fw")[name].alias(name) for name in P.FIRMWARE_FIELDS if name != "router_id"]
+        firmware.write(P.parse_firmware_pushes(fw_fresh, routers).select("push_id", "time", "outcome", "router_id", *report), batch_id)
         rows.unpersist()
         fresh.unpersist()
 
@@ -214,18 +217,46 @@ def stream_metric_rollups(spark: SparkSession, pushes_path: str, routers: DataFr
     )
 
 
+def stream_wifi_rollup(spark: SparkSession, clients_path: str, devices: DataFrame, sites: DataFrame, out_root: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep client rows and their 5-minute Wi-Fi rollup current under the same lateness rule.
+
+    Returns wifi_rollup; it has no rows before the first client is read.
+    """
+    clients = BatchTable(spark, f"{out_root}/client_metrics")
+    clock = Clock(spark, f"{out_root}/wifi_clock")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = unseen(W.wifi_client_ingest(batch, devices, sites), clients.read(before=batch_id), W.CLIENT_COLUMNS).persist()
+        clients.write(not_older_than(rows, clock.before(batch_id), "time", LATE_METRICS_SECONDS), batch_id)
+        clock.record(rows, "time", batch_id)
+        rows.unpersist()
+
+    run_available(file_stream(spark, clients_path, max_files_per_trigger), handle,
+                  f"{out_root}/_checkpoints/wifi_rollup", "wifi_rollup")
+    found = clients.read()
+    if found is None:
+        found = W.wifi_client_ingest(spark.read.parquet(clients_path).limit(0), devices, sites)
+    return S.wifi_rollup(found)
+
+
 # ------------------------------------------------------------------ S4
 
 LOOKBACK_SECONDS = 6 * 3600
 
 
+def _utc(micros: int) -> _dt.datetime:
+    return _dt.datetime.fromtimestamp(0, _dt.timezone.utc) + _dt.timedelta(microseconds=micros)
+
+
 def stream_incidents(spark: SparkSession, pushes_path: str, routers: DataFrame, ap_inventory: DataFrame,
                      sites: DataFrame, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """After each batch, run a detection pass ending at the newest push time and merge it.
 
-    The pass looks back six hours, widened to the oldest incident still open
-    so that long outages keep their start and get closed.  The incident table
-    is versioned per batch.
+    The pass looks back six hours from the oldest push of the batch, and on to
+    the start of incidents that reach into that time, so that they keep their
+    start and get closed.  Incidents that ended before the look-back are known
+    from earlier passes.  The incident table is versioned per batch.
     """
     parsed = BatchTable(spark, f"{out_root}/incident_pushes")
     versions = BatchTable(spark, f"{out_root}/incidents")
@@ -233,28 +264,30 @@ def stream_incidents(spark: SparkSession, pushes_path: str, routers: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = new_pushes(batch.filter(F.col("endpoint") == "metrics"), parsed, batch_id)
         parsed.write(P.parse_metrics_pushes(fresh, routers), batch_id)
-        everything = parsed.read(before=batch_id + 1).drop("batch_id")
+        everything = parsed.read(before=batch_id + 1)
         accepted = everything.filter(F.col("outcome") == "accepted")
-        newest = accepted.agg(F.max("time")).first()[0]
-        if newest is None:
+        newest = accepted.agg(F.unix_micros(F.max("time"))).first()[0]
+        oldest = accepted.filter(F.col("batch_id") == batch_id).agg(F.unix_micros(F.min("time"))).first()[0]
+        if oldest is None:
+            previous = _version_before(versions, batch_id)
+            if previous is not None:
+                versions.write(previous, batch_id)
             return
         stored = _version_before(versions, batch_id)
-        since = newest.timestamp() - LOOKBACK_SECONDS
-        if stored is not None:
-            oldest_open = stored.filter(F.col("ended_at").isNull()).agg(F.min("started_at")).first()[0]
-            if oldest_open is not None:
-                since = min(since, oldest_open.timestamp())
-        since_dt = _dt.datetime.fromtimestamp(since, _dt.timezone.utc)
-        gaps = INC.monitoring_gaps(accepted, since_dt, newest)
+        now, lookback = _utc(newest), _utc(oldest - LOOKBACK_SECONDS * 1_000_000)
+        reaching = F.col("ended_at").isNull() | (F.col("ended_at") >= ts_lit(lookback))
+        first = stored.filter(reaching).agg(F.unix_micros(F.min("started_at"))).first()[0] if stored is not None else None
+        since = lookback if first is None else min(lookback, _utc(first))
+        gaps = INC.monitoring_gaps(accepted, since, now)
         found = INC.incident_rows(
-            INC.router_unreachable(accepted, routers, gaps, since_dt, newest),
-            INC.internet_down(P.path_metrics(accepted), routers, gaps, since_dt, newest),
-            INC.uplink_down(P.interface_metrics(accepted), P.uplink_metrics(accepted), routers, gaps, since_dt, newest),
-            INC.aps_offline(ap_inventory.filter(F.col("time") <= F.lit(newest)), sites, gaps, since_dt, newest),
-            INC.dhcp_full(P.dhcp_pool_metrics(accepted), routers, gaps, since_dt, newest),
-            INC.conntrack_full(P.router_metrics(accepted), routers, gaps, since_dt, newest),
+            INC.router_unreachable(accepted, routers, gaps, since, now),
+            INC.internet_down(P.path_metrics(accepted), routers, gaps, since, now),
+            INC.uplink_down(P.interface_metrics(accepted), P.uplink_metrics(accepted), routers, gaps, since, now),
+            INC.aps_offline(ap_inventory.filter(F.col("time") <= ts_lit(now)), sites, gaps, since, now),
+            INC.dhcp_full(P.dhcp_pool_metrics(accepted), routers, gaps, since, now),
+            INC.conntrack_full(P.router_metrics(accepted), routers, gaps, since, now),
         )
-        versions.write(INC.merge_incidents(stored, found), batch_id)
+        versions.write(INC.merge_incidents(stored, found.filter(reaching)), batch_id)
 
     run_available(file_stream(spark, pushes_path, max_files_per_trigger), handle,
                   f"{out_root}/_checkpoints/incidents", "incident_watch")
