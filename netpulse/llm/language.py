@@ -97,8 +97,13 @@ class LanguageModel:
     def __init__(self, docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rows_per_language: int = 1500):
         """Learns from at most `rows_per_language` documents of each language, chosen by a hash of their id."""
         known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
+        ids = known.select(F.col(key).alias("id"), F.col(lang).alias("lang"), F.shiftright(F.xxhash64(key), 52).alias("range"))
+        # Ranges of hashes are counted first, so that only those that hold the sample are sorted.
+        counts = ids.groupBy("lang", "range").agg(F.count("*").alias("n"))
+        before = F.sum("n").over(Window.partitionBy("lang").orderBy("range")) - F.col("n")
+        ranges = counts.withColumn("before", before).where(F.col("before") < rows_per_language).select("lang", "range")
         order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-        chosen = known.select(F.col(key).alias("id"), F.col(lang).alias("lang")).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_language)
+        chosen = ids.join(ranges, ["lang", "range"]).withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= rows_per_language).select("id", "lang")
         # The ids sent to every task are bounded by rows_per_language.
         texts = known.select(F.col(key).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("lang", "text")
         totals: dict[str, np.ndarray] = {}
