@@ -34,7 +34,7 @@ SHELVES, BUCKETS = 4, 1
 
 _PROBES = "bucket int, shelf int, hashes binary, docs binary, blocks binary"
 _HITS = "shelf int, docs binary"
-_WINDOWS = "bucket int, shelf int, high binary, low binary, ids binary, places binary"
+_WINDOWS = "bucket int, shelf int, hashes binary, ids binary, places binary"
 _COVERED = "shelf int, places binary"
 
 
@@ -146,16 +146,16 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         first = order[starts]
         # On the shelf itself, all later documents of a run are covered.
         later = ids[order] != np.repeat(ids[first], np.diff(np.append(starts, len(order))))
-        out = [(shelf % buckets, shelf, b"", b"", b"", packed(np.sort(place[order[later]])))]
+        out = [(shelf % buckets, shelf, b"", b"", packed(np.sort(place[order[later]])))]
         # A document may have a window twice; both places are kept.
         first = np.sort(order[~later])
         hashes, ids, place = hashes[first], ids[first], place[first]
         order, edges = _by_bucket(hashes, buckets)
-        high, low = (hashes >> np.uint64(16)).astype("<u2"), hashes.astype("<u4")
+        # Equal hashes are taken for equal words from here on, so they are sent whole.
         for bucket, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
             if b > a:
                 part = order[a:b]
-                out.append((bucket, shelf, high[part].tobytes(), low[part].tobytes(), packed(ids[part]), packed(place[part])))
+                out.append((bucket, shelf, hashes[part].astype("<u8").tobytes(), packed(ids[part]), packed(place[part])))
         return _batch(out, _WINDOWS)
 
     def covered(rows: pa.Table) -> pa.Table:
@@ -165,7 +165,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             if not row["ids"]:
                 out.append((row["shelf"], row["places"]))
                 continue
-            hashes.append(np.frombuffer(row["high"], "<u2").astype(np.uint64) << np.uint64(32) | np.frombuffer(row["low"], "<u4"))
+            hashes.append(np.frombuffer(row["hashes"], "<u8"))
             ids.append(unpacked(row["ids"]))
             places.append(unpacked(row["places"]))
             shelf.append(np.full(len(ids[-1]), row["shelf"]))

@@ -5,10 +5,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from netpulse.llm import html_text, language, near_copies, packing, piece_codec, quality, repeats, surrogates, toxicity, vector_neighbours
+from netpulse.llm.textcols import shingles
+from netpulse.llm.textcols import words as words_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, id string, key int"
@@ -60,6 +63,21 @@ def test_repeats_equal_brute_force(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_passages_whose_hashes_differ_only_in_high_bits_are_no_repeats(spark):
+    # Made-up numbered words, of which two passages have hashes with equal low halves and equal first bits.
+    vocabulary = [f"w{i}" for i in range(600_000)]
+    hashes, whole = shingles(words_of(pa.array([" ".join(vocabulary)])), 50)
+    ends = (hashes >> np.uint64(62) << np.uint64(32) | hashes & np.uint64(0xFFFFFFFF))[whole]
+    order = np.argsort(ends, kind="stable")
+    pairs = [(a, b) for a, b in zip(order, order[1:]) if ends[a] == ends[b] and abs(a - b) >= 50]
+    assert pairs
+    # Both documents of a pair share half a passage, so that their windows are compared.
+    shared = " ".join(f"s{i}" for i in range(25))
+    rows = [(2 * i + at, f"{shared} {' '.join(vocabulary[start : start + 50])}") for i, pair in enumerate(pairs) for at, start in enumerate(pair)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.n_removed for row in found.collect()} == {0}
+
+
 @pytest.mark.parametrize(("size", "percent"), [(3, 90), (5, 80)])
 def test_copy_groups_equal_brute_force(docs, size, percent):
     sets = {}
