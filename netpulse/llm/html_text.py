@@ -4,9 +4,9 @@ A page is read as a tree of block elements.  Every paragraph earns points for
 its length and its commas and passes them to its ancestors, half as much to
 each next one; link text discounts an element's points.  The element with most
 points is the article.  Siblings that score like it, or are paragraphs of prose,
-are kept with it.  Elements that never hold article text (scripts, menus,
-forms, headers and footers of the page, ...) and those whose class, id or role
-names them as such are left out.
+are kept with it.  Scripts are left out, and so are elements that seldom hold
+article text (menus, forms, headers and footers of the page, ...) by their tag,
+class, id or role, unless the main element or most of the page's text is in them.
 
 Null and empty pages, and pages without text, give an empty text.  Unclosed,
 stray and cut-off tags are tolerated.  Repeated pages give equal texts; other
@@ -38,37 +38,43 @@ BLOCKS = frozenset(
 )
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that hold no article text.
+#: Elements that seldom hold article text.
 OUTSIDE = frozenset("head nav footer aside form button fieldset dialog menu label legend".split())
-#: Words in class, id or role that name a part as no article text.
+#: Words in class, id or role that name a part as no article text, unless they stand on what surrounds it.
 NAMED = re.compile(
     r"""(?<![a-z])(?:ad|ads|adv|advert\w*|adbox|adsense|banner|sponsor\w*|promo\w*|sidebar\w*|side-?bar|widget\w*|menu\w*|nav|navbar|navigation|breadcrumbs?|footer|masthead
       |comments?|commentlist|disqus|respond|replies|reader-comments|cookies?\w*|consent|notice\w*|gdpr|newsletter|subscribe|subscription|signup|login|popup|modal|overlay
       |share|sharing|social\w*|related\w*|recommend\w*|pagination|pager|toolbar|search|complementary|contentinfo|alert|site-?header|page-?header|hidden|skip-?link\w*)(?![a-z])""",
     re.IGNORECASE | re.VERBOSE,
 )
+#: Names that also stand on page-wide elements; parts with other names can have much prose that isn't the article's.
+LAYOUT = re.compile(r"form|fieldset|head|hidden|side-?bar|widget|nav|menu|banner|search|toolbar", re.IGNORECASE)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+#: Mark of elements that are not shown.
+UNSEEN = "display:none"
 #: An open element of the key ends where one of the value begins.
 ENDED_BY = {"p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 
 
 class Element:
-    """Block element with its points and the lengths of its text and link text."""
+    """Block element with its points and the lengths of its text and link text; `mark` is what tells it from an article."""
 
-    __slots__ = ("links", "name", "outside", "parent", "points", "size")
+    __slots__ = ("links", "mark", "name", "parent", "points", "size", "within")
 
-    def __init__(self, name: str, parent: Element | None, outside: bool):
-        self.name, self.parent, self.outside = name, parent, outside
+    def __init__(self, name: str, parent: Element | None, mark: str = ""):
+        self.name, self.parent, self.mark = name, parent, mark
+        self.within: Element | None = None
         self.points = 0.0
         self.size = self.links = 0
 
 
 def blocks_of(page: str) -> tuple[Element, list[tuple[Element, str]]]:
-    """The root and the blocks of text in page order, with the element each lies in; outside parts are dropped."""
-    root = here = Element("", None, False)
-    found: list[tuple[Element, str]] = []
+    """The root and the blocks of text in page order, with the element each lies in; marked parts are dropped."""
+    root = here = Element("", None)
+    elements = [root]
+    found: list[tuple[Element, str, int]] = []
     text: list[str] = []
     in_link, link_size, at = False, 0, 0
 
@@ -76,11 +82,8 @@ def blocks_of(page: str) -> tuple[Element, list[tuple[Element, str]]]:
         nonlocal link_size
         if text:
             whole = " ".join(html.unescape("".join(text)).split())
-            if whole and not here.outside:
-                found.append((here, whole))
-                for element in lineage(here):
-                    element.size += len(whole)
-                    element.links += min(link_size, len(whole))
+            if whole:
+                found.append((here, whole, min(link_size, len(whole))))
             text.clear()
         link_size = 0
 
@@ -106,23 +109,59 @@ def blocks_of(page: str) -> tuple[Element, list[tuple[Element, str]]]:
                 if name in ENDED_BY.get(here.name, ()):
                     here = here.parent
                 if name not in VOID:
-                    here = Element(name, here, here.outside or outside(name, tag["attributes"], here))
+                    here = Element(name, here, mark_of(name, tag["attributes"], here))
+                    elements.append(here)
+                    if name == "main":
+                        for element in lineage(here):
+                            element.mark = element.mark if element.mark == UNSEEN else ""
     if at < len(page):
         text.append(page[at:])
     flush()
-    return root, found
-
-
-def outside(name: str, attributes: str, parent: Element) -> bool:
-    """Whether an element holds no article text by its name or attributes."""
+    unmark_wrappers(elements, found)
+    inside = [(element, whole, links) for element, whole, links in found if not element.within]
+    for holder, whole, links in inside:
+        for element in lineage(holder):
+            element.size += len(whole)
+            element.links += links
+    return root, [(element, whole) for element, whole, _ in inside]
+
+
+def unmark_wrappers(elements: list[Element], found: list[tuple[Element, str, int]]) -> None:
+    """Take the marks off elements that hold more text than all that is unmarked, and set what outermost marked one each element is within."""
+    while True:
+        for element in elements:
+            element.within = (element.parent and element.parent.within) or (element if element.mark else None)
+        plain = 0
+        marked: dict[str | Element, float] = {}
+        for element, whole, links in found:
+            top = element.within
+            if top is None:
+                plain += len(whole) - links
+            else:
+                # A longer name, such as "builder-widget", can stand on every part of a page; these count together.
+                key = top if top.mark in OUTSIDE or top.mark in ("header", UNSEEN) or NAMED.fullmatch(top.mark) else top.mark
+                marked[key] = marked.get(key, 0) + (len(whole) - links) * (1 if LAYOUT.search(top.mark) else 0.05)
+        most = max(marked, key=marked.get, default=None)
+        if most is None or marked[most] <= plain + 25:
+            return
+        for element in elements:
+            if most in (element, element.mark):
+                element.mark = ""
+
+
+def mark_of(name: str, attributes: str, parent: Element) -> str:
+    """The tag name or the word among the attributes that tells an element from an article, or nothing."""
     if name in OUTSIDE:
-        return True
+        return name
     # The header of an article has its title; that of the page has not.
     if name == "header" and not any(x.name in ("article", "main") for x in lineage(parent)):
-        return True
+        return name
     if not attributes or name in ("html", "body", "main"):
-        return False
-    return bool(HIDDEN.search(attributes)) or any(NAMED.search(value) for value in NAMES.findall(attributes))
+        return ""
+    # A class such as "hidden" may hide an element on small screens only.
+    if HIDDEN.search(NAMES.sub("", attributes)):
+        return UNSEEN
+    return next((word for value in NAMES.findall(attributes) for word in value.strip("\"'").split() if NAMED.search(word)), "")
 
 
 def lineage(element: Element | None) -> Iterator[Element]:

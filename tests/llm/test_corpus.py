@@ -202,6 +202,25 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "just text", "<div><p>cut off <a hre")] == ["", "", "", "just text", "cut off"]
 
 
+def test_main_text_in_wrappers_named_like_other_parts():
+    # Made-up pages: the same article in elements whose tag or class also stands on menus and sidebars.
+    prose = [f"Sentence {i} of the article, which goes on for a while, has commas, and ends here." for i in range(6)]
+    article = "".join(f"<p>{x}</p>" for x in prose)
+    side = "<div class=sidebar><p>Other, things, to read</p></div>"
+    comments = "<div id=comments>" + "<p>A reader, who likes it, says so at some length, again and again.</p>" * 30 + "</div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><div>{article}</div>{side}</div>",
+        f"<div class='content no-sidebar'>{article}</div>{side}",
+        f"<form id=aspnetForm><nav><a href=/>Home</a></nav><div>{article}</div>{side}</form><footer>end</footer>",
+        f"<div class='has-ads'><main>{article}</main></div>{comments}",
+        "".join(f"<div class='part builder-widget'><p>{x}</p></div>" for x in prose) + side,
+        f"<div class='hidden md:block'>{article}</div>",
+        f"<div>{article}</div>{comments}",
+    ):
+        assert html_text.main_text(f"<body>{page}</body>") == "\n".join(prose), page
+    assert html_text.main_text("<body><div class=cookie-notice><p>We use cookies, as all do.</p></div><footer>Made by us, 2024</footer>") == ""
+
+
 def test_languages_of_mixed_text(spark, none):
     # Made-up languages: one of Latin and one of Cyrillic letters, and one that shares the first one's script.
     rng = random.Random(5)
