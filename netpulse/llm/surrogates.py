@@ -10,6 +10,9 @@ itself; no table of entities is built or shuffled.  Within a document the
 result is checked all the same, and a surrogate that some other entity of the
 document bears is replaced by the next one.
 
+People are found by a title or a common given name before the surname; other
+names stay in the text.
+
 Null text stays null and text without an entity is returned unchanged, byte for
 byte.  Repeated rows get equal results.  All other columns are kept.
 """
@@ -17,24 +20,20 @@ byte.  Repeated rows get equal results.  All other columns are kept.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from netpulse.llm.given_names import GIVEN_NAMES
 from netpulse.llm.textcols import slices
 
-#: Given names by script and gender.
-GIVEN_NAMES = [
-    "James John Robert Michael William David Thomas Daniel Peter Paul Hans Klaus Pierre Jean Carlos José Antonio Luis".split(),
-    "Mary Patricia Jennifer Linda Elizabeth Susan Sarah Anna Julia Laura Ursula Monika Marie Sophie Carmen Lucía Isabel Elena".split(),
-    "Иван Сергей Алексей Дмитрий Андрей Михаил Николай Владимир".split(),
-    "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана".split(),
-]
 #: Forms of address before a surname.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Don Doña Господин Госпожа".split()
 
@@ -44,23 +43,49 @@ ALPHABETS = [*ALPHABETS, *(x.replace("ß", "").upper() for x in ALPHABETS), "012
 _PLACE = {char: (alphabet, at) for alphabet in ALPHABETS for at, char in enumerate(alphabet)}
 HEX = "0123456789abcdef"
 
+
+def any_of(words: Iterable[str]) -> str:
+    """Pattern for any of the words that looks at each letter once, however many words there are."""
+    branches = []
+    for first, group in groupby(sorted(set(words)), lambda x: x[:1]):
+        branches.append(first and re.escape(first) + any_of(x[1:] for x in group))
+    # The end of a word comes last, so that the longest word is found.
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(sorted(branches, key=bool, reverse=True))})"
+
+
+#: A digit of a phone number with what may stand before it, and a blank or sign between its groups.
+_DIGIT, _GAP = r"(?:[ \xa0\u202f./()\u2011\u2013-]{0,3}\d)", r"[ \xa0\u202f.\u2011\u2013-]"
+#: Phone numbers by their total of digits, in any grouping; countries of fixed length come first.
+PHONES = [
+    rf"(?:\+|\b00)(?:1{_DIGIT}{{10}}|7{_DIGIT}{{10}}|3[34](?:{_GAP}?\(0\))?{_DIGIT}{{9}}|(?!1|7|3[34])\d\d(?:{_GAP}?\(0\))?{_DIGIT}{{6,11}})",
+    rf"0[1-9](?:{_GAP}?\d\d){{4}}",
+    # A date such as 01.02.2024 isn't the beginning of a number.
+    rf"(?!\d\d[./-]\d\d[./-]\d{{2,4}}\b)\(?0[1-9]{_DIGIT}{{7,10}}",
+    rf"(?:1{_GAP})?(?:\([2-9]\d\d\){_GAP}?|[2-9]\d\d{_GAP})\d{{3}}{_GAP}\d{{4}}",
+    rf"(?<!\d )[6-9]\d\d(?:(?:{_GAP}\d\d){{3}}|(?:[ \xa0-]\d{{3}}){{2}}(?! \d{{3}}\b))|9\d{_GAP}\d{{3}}{_GAP}\d\d{_GAP}\d\d",
+]
+_CAPITAL = "[A-ZÀ-ÝĆČŁŃŚŞŠŹŻŽА-ЯЁ]"
+_GIVEN = any_of(x for names in GIVEN_NAMES for x in names)
+_GROUP = "[0-9A-Fa-f]{1,4}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 KINDS: dict[str, str] = {
     "email": r"[\w.+-]*\w@\w[\w-]*(?:\.\w[\w-]*)+",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
+    "address6": rf"(?<![\w:.])(?!::1?(?![\w:]))(?=[A-Fa-f:]*\d)(?:(?:{_GROUP}:){{7}}{_GROUP}|(?!(?:{_GROUP}::?|::){{8}})(?:{_GROUP}(?::{_GROUP})*)?::(?:{_GROUP}(?::{_GROUP})*)?)(?![\w:]|\.\d)",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\d.-])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?![\d-])",
     "national_id": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?|\+\d{1,3}[ .-]\d{2,4}[ .-]|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)",
+    "phone": rf"(?<![\w+])(?<!\d[.,:/-])(?:{'|'.join(PHONES)})(?!\w|[.,:/-]\d)"
+    r"|(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?|\+\d{1,3}[ .-]\d{2,4}[ .-]|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d{8,15}(?!\w)",
     "assigned": r"""(?i:pass(?:word|wd)|pwd|secret|token|api[_-]?key)["']?\s?[=:]\s?["']?(?=[\w+/.-]*\d)[\w+/.-]{6,}""",
     "secret": r"""(?<=[=:\s"'])(?:[0-9a-f]{32,128}|(?:AKIA|ghp_|sk-|xox[bp]-)[A-Za-z0-9_-]{12,})(?![\w-])""",
     "name": (
-        rf"\b(?:(?:{'|'.join(TITLES)})\.? [A-ZÀ-ÝА-Я][^\W\d_]+(?: [A-ZÀ-ÝА-Я][^\W\d_]+)?"
-        rf"|(?:{'|'.join(x for names in GIVEN_NAMES for x in names)}) [A-ZÀ-ÝА-Я][^\W\d_]+)\b"
+        rf"\b(?:(?:{'|'.join(TITLES)})\.? {_CAPITAL}[^\W\d_]+(?: {_CAPITAL}[^\W\d_]+)?"
+        rf"|{_GIVEN}(?:[ -]{_GIVEN})* {_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)?)\b"
     ),
 }
 #: Numbers, addresses and secrets have a digit; only texts with the sign of a kind are searched for it.
-DIGITS = re.compile("|".join(f"(?P<{kind}>{KINDS[kind]})" for kind in ("address", "iban", "card", "national_id", "phone", "assigned", "secret")))
+DIGITS = re.compile("|".join(f"(?P<{kind}>{KINDS[kind]})" for kind in ("address", "address6", "iban", "card", "national_id", "phone", "assigned", "secret")))
 ANY_DIGIT = re.compile(r"\d")
 EMAIL, PERSON = re.compile(KINDS["email"]), re.compile(KINDS["name"])
 #: Networks that are not reachable from outside, by what their addresses begin with; and those of no single host.
@@ -149,11 +174,16 @@ class Surrogates:
                 found = ".".join(map(str, value.to_bytes(4)))
                 if not LOCAL.match(found) and bool(RESERVED.match(found)) == bool(RESERVED.match(text)):
                     return found
+        if kind == "address6":
+            # Local and multicast addresses keep their first group, others stay global.
+            value = int(ipaddress.IPv6Address(text))
+            bits = 125 if value >> 125 == 1 else 112
+            return str(ipaddress.IPv6Address(value >> bits << bits | self.permutation(1 << bits, "address6").next(value & ((1 << bits) - 1))))
         if kind == "card":
             new = self.digits(text[:-1], "card", keep=1)
             return new + str((int(text[-1]) - check_digit(text[:-1]) + check_digit(new)) % 10)
         if kind == "phone":
-            country = re.match(r"\+\d{1,3}(?=\D)|\+\d\d|", text)
+            country = re.match(r"(?:\+|00)\d{1,3}(?=\D)|(?:\+|00)\d\d|", text)
             return self.digits(text, "phone", keep=country.end())
         if kind == "iban":
             return self.digits(text, "iban", keep=2)
@@ -164,7 +194,7 @@ class Surrogates:
             mark = MARKED.match(text).end()
             return text[:mark] + self.shaped(text[mark:], "secret", alphabet=HEX if set(text) <= set(HEX) else "")
         if kind == "name":
-            return " ".join(self.name(word) for word in text.split(" "))
+            return re.sub(r"[^\W\d_]+\.?", lambda m: self.name(m[0]), text)
         return self.shaped(text, kind)
 
     def name(self, word: str) -> str:
@@ -182,7 +212,7 @@ class Surrogates:
         taken: dict[str, tuple[str, str]] = {}
 
         def new(kind: str, mention: str) -> str:
-            entity = (kind, mention.lower() if kind == "email" else mention)
+            entity = (kind, mention.lower() if kind == "email" else str(ipaddress.IPv6Address(mention)) if kind == "address6" else mention)
             if entity not in given:
                 found = self.of(*entity)
                 while taken.get(found, entity) != entity:

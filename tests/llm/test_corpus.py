@@ -188,6 +188,22 @@ def test_surrogates_are_distinct_consistent_and_of_the_same_format():
     assert new.replace("In 2024, 12 345 items cost 3.14 each.") == ("In 2024, 12 345 items cost 3.14 each.", 0)
 
 
+def test_surrogates_for_numbers_names_and_addresses_of_many_forms():
+    # All people, numbers and addresses here are made up.
+    new = surrogates.Surrogates(b"key")
+    phones = """+49 170 1234567|+33 6 12 34 56 78|06 12 34 56 78|555 123 4567|+1 (743) 555-3824|0170/1234567|(030) 1234567|+44 (0)20 7946 0958|+34612345678|612 34 56 78|0033 6 12 34 56 78|+1 743.555.3824"""
+    people = "Emma Wilson|Anna Maria Schmidt|Jean-Pierre Martin|Lucía Fernández|Юлия Петрова|Sophie Müller-Lang"
+    hosts = "2001:db8::8a2e:370:7334|fe80::1ff:fe23:4567:890a|2001:0db8:85a3:0000:0000:8a2e:0370:7334|2001:db8::1"
+    for kind, mentions in ("phone", phones), ("name", people), ("address6", hosts):
+        for mention in mentions.split("|"):
+            changed, n = new.replace(f"Ask: {mention}, or wait.")
+            found = changed.removeprefix("Ask: ").removesuffix(", or wait.")
+            assert n == 1 and found == new.of(kind, mention), (mention, changed)
+            assert not {x for x in re.findall(r"\w{3,}", mention) if x != "0033"} & {*re.findall(r"\w{3,}", found)} - {"fe80"}, (mention, found)
+    for plain in ("On 01.02.2024 10:30 at 12:30:45 we sold 1 612 345 678 items", "std::string a::b ::1 Emma said 0.123456789 and 2023-2024", "pages 100-200, 2024-01-02 03:04:05"):
+        assert new.replace(plain) == (plain, 0)
+
+
 def test_surrogates_keep_other_columns_and_clean_texts(docs, none):
     same = surrogates.pseudonymize(docs, b"key")
     assert same.columns == docs.columns and by_id(same) == by_id(docs)
