@@ -27,13 +27,21 @@ BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 UNKNOWN = "und"
 
-#: First code point of each script range and the script's number; 0 is no letter of a known script.
+#: Scripts of their own numbers are those of many texts; letters of all others share one.
+CJK, OTHER_LETTERS = 13, 14
+#: First code point of each script range and the script's number; 0 is no letter.
 SCRIPTS = [
-    (0x00, 0), (0xC0, 1), (0x370, 2), (0x400, 3), (0x530, 4), (0x590, 5), (0x600, 6), (0x700, 0), (0x900, 7), (0x980, 8), (0xA00, 0),
-    (0xE00, 9), (0xE80, 0), (0x10A0, 10), (0x1100, 11), (0x1200, 0), (0x1E00, 1), (0x1F00, 2), (0x2000, 0), (0x3040, 12), (0x3100, 0),
-    (0x3400, 13), (0xA000, 0), (0xAC00, 11), (0xD7B0, 0), (0xF900, 13), (0xFB00, 0),
-]
-N_SCRIPTS = 14
+    (0x00, 0), (0xC0, 1), (0x370, 2), (0x400, 3), (0x530, 4), (0x590, 5), (0x600, 6), (0x700, 15), (0x750, 6), (0x780, 16), (0x7C0, 14), (0x860, 15),
+    (0x870, 6), (0x900, 7), (0x980, 8), (0xA00, 17), (0xA80, 18), (0xB00, 19), (0xB80, 20), (0xC00, 21), (0xC80, 22), (0xD00, 23), (0xD80, 24),
+    (0xE00, 9), (0xE80, 25), (0xF00, 26), (0x1000, 27), (0x10A0, 10), (0x1100, 11), (0x1200, 28), (0x13A0, 29), (0x1400, 30), (0x1680, 14),
+    (0x1780, 31), (0x1800, 32), (0x18B0, 30), (0x1900, 14), (0x1C80, 3), (0x1C90, 10), (0x1CC0, 14), (0x1D00, 1), (0x1F00, 2), (0x2000, 0),
+    (0x2C00, 14), (0x2C60, 1), (0x2C80, 14), (0x2D00, 10), (0x2D30, 14), (0x2D80, 28), (0x2DE0, 3), (0x2E00, 0), (0x3040, 12), (0x3100, 13),
+    (0x3130, 11), (0x3190, 0), (0x31A0, 13), (0x31C0, 0), (0x31F0, 12), (0x3200, 0), (0x3400, 13), (0xA000, 14), (0xA640, 3), (0xA6A0, 14),
+    (0xA720, 1), (0xA800, 14), (0xA8E0, 7), (0xA900, 14), (0xA960, 11), (0xA980, 14), (0xA9E0, 27), (0xAA00, 14), (0xAA60, 27), (0xAA80, 14),
+    (0xAB00, 28), (0xAB30, 1), (0xAB70, 29), (0xABC0, 14), (0xAC00, 11), (0xD800, 0), (0xF900, 13), (0xFB00, 1), (0xFB13, 4), (0xFB1D, 5),
+    (0xFB50, 6), (0xFE00, 0), (0xFE70, 6), (0xFEFF, 0), (0xFF21, 1), (0xFF3B, 0), (0xFF41, 1), (0xFF5B, 0), (0xFF66, 12), (0xFFA0, 11), (0xFFE0, 0),
+]
+N_SCRIPTS = 33
 
 
 def script_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
@@ -43,7 +51,9 @@ def script_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.nd
     starts, numbers = np.array(SCRIPTS).T
     found = numbers[np.searchsorted(starts, code, "right") - 1]
     letter = (first | 32) - 97
-    return np.where(first < 0x80, (letter >= 0) & (letter < 26), np.where(first < 0xF0, found, 0)).astype(np.uint8)
+    # Beyond three bytes come rarer scripts, then from 0x1F000 pictures, and from 0x20000 more Chinese characters.
+    far = np.where((second < 0x1F) & (first == 0xF0), OTHER_LETTERS, np.where((second < 0x20) | (first > 0xF0), 0, CJK))
+    return np.where(first < 0x80, (letter >= 0) & (letter < 26), np.where(first < 0xF0, found, far)).astype(np.uint8)
 
 
 class Spelled:
@@ -178,7 +188,7 @@ def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: s
                 share, n_spans = np.zeros((n, 1)), np.zeros(n, int)
             total = share.sum(1)
             best = np.where(total > 0, share.argmax(1), len(names) - 1)
-            # Letters outside the known scripts are still letters.
+            # Single signs such as "ª" are letters outside all ranges.
             for i in np.flatnonzero(total == 0):
                 if model.languages and any(map(str.isalpha, part.column("text")[i].as_py() or "")):
                     best[i] = 0

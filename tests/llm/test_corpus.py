@@ -251,6 +251,17 @@ def test_languages_of_mixed_text(spark, none):
     assert [row.lang_pred for row in language.identify(known.limit(1), empty).collect()] == ["und"]
 
 
+def test_languages_of_every_script(spark):
+    # Made-up languages, each of syllables of one script; the first and last share theirs.
+    made = {"am": "ሀለመ", "gu": "કખગ", "kn": "ಕಖಗ", "km": "កខគ", "lo": "ກຂຄ", "ml": "കഖഗ", "my": "ကခဂ", "pa": "ਕਖਗ", "si": "කඛග", "ta": "கஙச", "te": "కఖగ", "ff": "𞤀𞤁𞤂", "en": "abc", "ti": "ሰረቀ"}
+    rng = random.Random(7)
+    speak = lambda lang: " ".join("".join(rng.choices(made[lang], k=4)) for _ in range(40))
+    known = spark.createDataFrame([(i, speak(lang), lang) for i, lang in enumerate([*made] * 10)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(i, speak(lang)) for i, lang in enumerate(made)], "doc_id long, text string")
+    found = by_id(language.identify(asked, language.LanguageModel(known)))
+    assert [found[i] for i in range(len(made))] == [(lang, 1.0, 1) for lang in made]
+
+
 def test_toxicity_chain_on_held_out_rows(spark, none):
     # Made-up insults mark the toxic rows; shouting marks the poor ones.
     rng = random.Random(6)
