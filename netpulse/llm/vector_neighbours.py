@@ -9,9 +9,9 @@ place only, which both vectors tell from their own points, so no pair is ever
 sent anywhere.  Points with very many vectors are compared block by block.
 
 Equal vectors are compared as one and counted as many.  Vectors that are null,
-zero or hold null or non-finite values are linked with nothing, as are vectors
-of another length than most.  An empty table gives an empty result.  Ids are
-distinct and not null; other columns are not read.
+zero or hold null or non-finite values are linked with nothing; vectors of each
+length are compared among themselves.  An empty table gives an empty result.
+Ids are distinct and not null; other columns are not read.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,31 +92,31 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, lattice: Lattice = Latti
     """Per vector: n_links, the others within the cosine, and component_id, the smallest id reachable by links."""
     rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
     fit = F.expr("v is not null and size(v) > 0 and forall(v, x -> x is not null and not isnan(x) and abs(x) < double('infinity')) and exists(v, x -> x <> 0)")
-    usable = rows.where(fit)
-    common = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).first()
-    usable = usable.where(F.size("v") == (common.n if common else 0)).withColumn("v", F.expr("transform(v, x -> x + 0D)"))
+    usable = rows.where(fit).withColumn("v", F.expr("transform(v, x -> x + 0D)"))
     classes = usable.groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("weight"))
 
     def entered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for mixed in batches:
+            lengths = pc.list_value_length(mixed.column("v"))
+            for length in pc.unique(lengths):
+                batch = mixed.filter(pc.equal(lengths, length))
                 found = cells(_unit(batch.column("v")), lattice)
                 n, tables, places = found.shape
                 order = np.repeat(np.arange(n), tables * places)
                 taken = batch.take(pa.array(order))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.tile(np.repeat(np.arange(tables, dtype=np.int32), places), n)), pa.array(found.ravel()), *(taken.column(x) for x in ("id", "weight", "v"))],
-                    ["lattice", "cell", "id", "weight", "v"],
+                    [pa.array(np.full(len(order), length.as_py(), np.int32)), pa.array(np.tile(np.repeat(np.arange(tables, dtype=np.int32), places), n)), pa.array(found.ravel()), *(taken.column(x) for x in ("id", "weight", "v"))],
+                    ["length", "lattice", "cell", "id", "weight", "v"],
                 )
 
-    entries = classes.select("id", "weight", "v").mapInArrow(entered, "lattice int, cell long, id long, weight long, v array<double>")
-    meeting = entries.groupBy("lattice", "cell").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
-    parts = entries.join(meeting, ["lattice", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "blocks"))
+    entries = classes.select("id", "weight", "v").mapInArrow(entered, "length int, lattice int, cell long, id long, weight long, v array<double>")
+    meeting = entries.groupBy("length", "lattice", "cell").agg(F.count("*").alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    parts = entries.join(meeting, ["length", "lattice", "cell"]).withColumn("part", F.pmod(F.xxhash64("id"), "blocks"))
     parts = parts.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # Each two blocks of a crowded point meet once; points of one block share lots.
     lots = 8 * int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lot = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("lattice", "cell"), F.lit(lots))).otherwise(-1 - F.pmod(F.xxhash64("lattice", "cell"), F.lit(1 << 60)))
-    parts = parts.select(lot.alias("lot"), "lattice", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "weight", "v")
+    parts = parts.select("length", lot.alias("lot"), "lattice", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "id", "weight", "v")
 
     def compared(rows: pa.Table) -> pa.Table:
         """Links counted at the lattice points of a lot, and a forest of them."""
@@ -151,7 +152,7 @@ def near_vectors(table: DataFrame, cosine: float = 0.9, lattice: Lattice = Latti
         some = np.flatnonzero(n_links)
         return pa.table({"a": nodes[some], "b": nodes[root[some]], "n": n_links[some].astype(np.int64)})
 
-    links = computed_once(parts.groupBy("lot", "low", "high").applyInArrow(compared, "a long, b long, n long"))
+    links = computed_once(parts.groupBy("length", "lot", "low", "high").applyInArrow(compared, "a long, b long, n long"))
     counts = links.groupBy(F.col("a").alias("class")).agg(F.sum("n").alias("n"))
     groups = connected(links.select("a", "b")).withColumnRenamed("node", "class")
     classed = usable.join(classes.select("v", F.col("id").alias("class"), "weight"), "v").select("id", "class", "weight")

@@ -175,6 +175,14 @@ def test_vectors_equal_brute_force(spark):
     assert (got <= n_links).all() and got.sum() >= 0.95 * n_links.sum()
 
 
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(4)
+    vectors = [rng.normal(size=n).tolist() for n in (16, 16, 16, 8, 8)]
+    vectors += [vectors[3], [2 * x for x in vectors[4]], vectors[0]]
+    found = by_id(vector_neighbours.near_vectors(spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")))
+    assert [found[i] for i in range(8)] == [(1, 0), (0, 1), (0, 2), (1, 3), (1, 4), (1, 3), (1, 4), (1, 0)]
+
+
 def test_surrogates_are_distinct_consistent_and_of_the_same_format():
     # All people, numbers and secrets here are made up.
     new = surrogates.Surrogates(b"key")
