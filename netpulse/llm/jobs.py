@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import html_text, language, near_copies, packing, piece_codec, quality, repeats, surrogates, toxicity, vector_neighbours
+from netpulse.llm import html_text, language, near_copies, packing, piece_codec, quality, repeats, surrogates, toxicity, vector_codes, vector_neighbours
+from netpulse.sources.storage import computed_once
 
 
 #: Probability from which a document counts as toxic; single insults in long texts stay below one half.
@@ -85,3 +86,12 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every vector; one vector of each group is kept."""
     found = vector_neighbours.near_vectors(_table(spark, data_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every vector, the summed error of its label, and a checksum of the codebooks."""
+    found = vector_codes.compress(_table(spark, data_dir, "embeddings"), keep=("label",))
+    codes = computed_once(found.table)
+    by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    summed = codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
+    return summed.select("vec_id", "code", "error", "label_error", F.lit(found.sha256()).alias("codebooks_sha256"))
