@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netpulse.llm import html_text, language, near_copies, packing, piece_codec, quality, repeats, surrogates, toxicity, vector_codes, vector_neighbours
+from netpulse.llm import html_text, language, near_copies, packing, piece_codec, quality, repeats, suffixes, surrogates, toxicity, vector_codes, vector_neighbours
 from netpulse.sources.storage import computed_once
 
 
@@ -95,3 +95,9 @@ def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     by_label = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     summed = codes.join(by_label, F.col("label").eqNullSafe(F.col("of")))
     return summed.select("vec_id", "code", "error", "label_error", F.lit(found.sha256()).alias("codebooks_sha256"))
+
+
+def unrepeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document, how many of them an earlier document has in a run of fifty, and a checksum of the rest."""
+    kept = suffixes.remove_repeated_bytes(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
