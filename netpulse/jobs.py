@@ -20,17 +20,19 @@ from netpulse.plans import flows as FW
 from netpulse.plans import incidents as INC
 from netpulse.plans import logs as LG
 from netpulse.plans import maintenance as MT
+from netpulse.plans import passes as PS
 from netpulse.plans import report as RP
 from netpulse.plans import series as S
 from netpulse.plans import sla as SL
 from netpulse.plans import state as ST
-from netpulse.functions.timecols import to_datetime
+from netpulse.functions.timecols import to_datetime, ts_lit, utc_date
 from netpulse.sources import flows as FS
 from netpulse.sources import forms as FO
 from netpulse.sources import landed as LD
 from netpulse.sources import pushes as P
 from netpulse.sources import wifi as W
 from netpulse.sources.storage import BatchTable, new_location
+from netpulse.sources.store import TableStore
 from netpulse.sources.tables import lake
 from netpulse.streaming import continuous as ST_
 
@@ -292,8 +294,8 @@ def conntrack_full(spark: SparkSession, data_dir: str, since=D.start, now=D.end)
     return INC.conntrack_full(P.metric_table(L, "router_metrics"), L.routers, gaps, since, now)
 
 
-def incident_watch(spark: SparkSession, data_dir: str, since=D.start, now=D.end, stored: DataFrame | None = None) -> DataFrame:
-    """One detection pass merged into `stored` (an empty incident table by default).
+def _found_incidents(spark: SparkSession, data_dir: str, since, now) -> DataFrame:
+    """What one detection pass finds.
 
     The six detectors run without gap attribution and the monitoring-gap
     flag is set once on their union.
@@ -315,14 +317,30 @@ def incident_watch(spark: SparkSession, data_dir: str, since=D.start, now=D.end,
         marked = INC.mark_incident_gaps(found, monitoring_gaps(spark, data_dir, since, now), now)
         return INC.merge_incidents(None, marked)
 
-    if stored is not None:
-        return INC.merge_incidents(stored, build())
-    return L.derived(f"incident_watch:{since}:{now}", build)
+    return L.derived(f"incidents:{since}:{now}", build)
+
+
+def _tables(spark: SparkSession, folder: str | None) -> TableStore:
+    """Lasting tables of a folder; without one, new tables that only this run knows."""
+    return TableStore(spark, folder or new_location(spark, "tables"))
+
+
+def incident_watch(spark: SparkSession, data_dir: str, since=D.start, now=D.end, tables: str | None = None) -> DataFrame:
+    """All incidents of the table in `tables` after one detection pass was merged into it."""
+    store = _tables(spark, tables)
+    PS.record_incidents(store, _found_incidents(spark, data_dir, since, now))
+    return store.read("incidents").drop("date")
+
+
+def incident_pass_counts(spark: SparkSession, data_dir: str, since=D.start, now=D.end, tables: str | None = None) -> DataFrame:
+    """One row about a detection pass: incidents seen, new, open in the whole table, and blamed on monitoring."""
+    counts = PS.record_incidents(_tables(spark, tables), _found_incidents(spark, data_dir, since, now))
+    return spark.createDataFrame([tuple(counts[x] for x in ("seen", "new", "open", "monitoring_gap"))], "seen long, new long, open long, monitoring_gap long")
 
 
 def availability(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
     L = lake(spark, data_dir)
-    return INC.availability(incident_watch(spark, data_dir, start, end), L.customers, start, end)
+    return INC.availability(_found_incidents(spark, data_dir, start, end), L.customers, start, end)
 
 
 # ------------------------------------------------------------- flows
@@ -408,32 +426,60 @@ def abuse_scan(spark: SparkSession, data_dir: str, now=D.end) -> DataFrame:
     return FW.abuse_scan(client_minute(spark, data_dir), exporter_sync(spark, data_dir), L.routers, now)
 
 
-def abuse_watch(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    """Scans every 5 minutes over [start, end] merged into one event per router, client and hour."""
+def _abuse_flags(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    """Flags of the scans every 5 minutes over [start, end]."""
     L = lake(spark, data_dir)
     return L.derived(
-        f"abuse_watch:{start}:{end}",
-        lambda: FW.merge_abuse_events(
-            FW.abuse_flags(client_minute(spark, data_dir), exporter_sync(spark, data_dir), L.routers, start, end)
-        ),
+        f"abuse_flags:{start}:{end}",
+        lambda: FW.abuse_flags(client_minute(spark, data_dir), exporter_sync(spark, data_dir), L.routers, start, end),
     )
 
 
+def _abuse_events(spark: SparkSession, data_dir: str, start, end) -> DataFrame:
+    return FW.merge_abuse_events(_abuse_flags(spark, data_dir, start, end))
+
+
+def abuse_watch(spark: SparkSession, data_dir: str, start=D.start, end=D.end, tables: str | None = None, send=None) -> DataFrame:
+    """All abuse events of the tables in `tables` after the scans over [start, end] were merged into them.
+
+    Every new event puts one alert into the outbox.  `send` takes the waiting alerts and
+    returns those that went out (alert_id, incident_hour); by default, all are handed
+    over as they stand in the outbox.
+    """
+    store = _tables(spark, tables)
+    PS.record_abuse(store, _abuse_flags(spark, data_dir, start, end))
+    waiting = PS.waiting_alerts(store)
+    PS.confirm_alerts(store, send(waiting) if send else waiting)
+    return store.read("abuse_events").drop("date")
+
+
 def abuse_events(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
     L = lake(spark, data_dir)
-    return FW.abuse_events(abuse_watch(spark, data_dir, start, end), L.routers, start, end)
+    return FW.abuse_events(_abuse_events(spark, data_dir, start, end), L.routers, start, end)
+
 
+def flow_backfill(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Rebuild the four flow rollups in `tables` for the hours that raw flows cover in full.
 
-def flow_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """provider_hourly rebuilt with current labels for the hours raw flows fully cover."""
-    covered = FW.covered_hours(_flows(spark, data_dir))
-    return FW.restrict_to_covered(provider_hourly(spark, data_dir), covered)
+    Returns the rebuilt rows of provider_hourly, with the current labels.
+    """
+    store = _tables(spark, tables)
+    rebuilt = {
+        "provider_hourly": (provider_hourly(spark, data_dir), "hour"),
+        "user_hourly": (user_hourly(spark, data_dir), "hour"),
+        "traffic_hourly": (traffic_hourly(spark, data_dir), "hour"),
+        "client_minute": (client_minute(spark, data_dir), "minute"),
+    }
+    covered = PS.backfill_flows(store, _flows(spark, data_dir), rebuilt)
+    if covered is None:
+        return rebuilt["provider_hourly"][0].limit(0)
+    return store.read("provider_hourly").filter((F.col("hour") >= ts_lit(covered[0])) & (F.col("hour") < ts_lit(covered[1]))).drop("date")
 
 
 def incident_timeline(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
     L = lake(spark, data_dir)
     return INC.incident_timeline(
-        incident_watch(spark, data_dir, start, end), abuse_watch(spark, data_dir, start, end), L.routers, start, end
+        _found_incidents(spark, data_dir, start, end), _abuse_events(spark, data_dir, start, end), L.routers, start, end
     )
 
 
@@ -522,7 +568,7 @@ def data_coverage(spark: SparkSession, data_dir: str, as_of=D.as_of, start=D.sta
         P.metric_table(L, "interface_metrics"), P.metric_table(L, "health_metrics"),
         P.metric_table(L, "path_metrics"),
         _sla_rows(spark, data_dir), _tickets(spark, data_dir), exporter_sync(spark, data_dir),
-        abuse_watch(spark, data_dir, start, end), as_of, start, end,
+        _abuse_events(spark, data_dir, start, end), as_of, start, end,
     )
 
 
@@ -596,12 +642,15 @@ def table_write(spark: SparkSession, data_dir: str, batch_id: int = 0) -> DataFr
     return out
 
 
-def retention(spark: SparkSession, data_dir: str, as_of=D.retention_as_of) -> DataFrame:
-    """Rows each stored table keeps and drops at as_of under its retention age."""
-    L = lake(spark, data_dir)
-    tables = {name: P.metric_table(L, name) for name in P.FANOUT}
-    tables.update(
-        {
+def retention(spark: SparkSession, data_dir: str, as_of=D.retention_as_of, tables: str | None = None) -> DataFrame:
+    """Remove rows past their age from the tables in `tables`; rows kept and dropped for each.
+
+    Without a folder, all tables are first written to a new one from what has landed.
+    """
+    store = _tables(spark, tables)
+    if tables is None:
+        L = lake(spark, data_dir)
+        landed = {name: P.metric_table(L, name) for name in P.FANOUT} | {
             "client_metrics": W.client_rows(L),
             "ap_inventory": W.device_rows(L),
             "router_config_snapshots": LD.snapshots(L),
@@ -616,17 +665,16 @@ def retention(spark: SparkSession, data_dir: str, as_of=D.retention_as_of) -> Da
             "user_hourly": user_hourly(spark, data_dir),
             "traffic_hourly": traffic_hourly(spark, data_dir),
         }
-    )
-    return MT.retention_report(tables, as_of)
+        store.change(append={rule.table: landed[rule.table].withColumn("date", utc_date(F.col(rule.time_col))) for rule in MT.RETENTION})
+    return PS.expire(store, as_of)
 
 
-def rollup_refresh(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    """The three rollups' rows inside the refresh window, in one tagged shape."""
-    parts = [
-        MT.tagged(MT.in_refresh_window(path_rollup(spark, data_dir), as_of), "path"),
-        MT.tagged(MT.in_refresh_window(router_rollup(spark, data_dir), as_of), "router"),
-        MT.tagged(MT.in_refresh_window(wifi_rollup(spark, data_dir), as_of), "wifi"),
-    ]
+def rollup_refresh(spark: SparkSession, data_dir: str, as_of=D.as_of, tables: str | None = None) -> DataFrame:
+    """Refresh the three rollups in `tables` and return the rows of the refresh window, in one tagged shape."""
+    store = _tables(spark, tables)
+    rollups = {"path": ("path_metrics_5m", path_rollup), "router": ("router_metrics_5m", router_rollup), "wifi": ("wifi_quality_5m", wifi_rollup)}
+    PS.refresh_rollups(store, {table: job(spark, data_dir) for table, job in rollups.values()}, as_of)
+    parts = [MT.tagged(MT.in_refresh_window(store.read(table).drop("date"), as_of), name) for name, (table, _) in rollups.items()]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

@@ -437,20 +437,3 @@ def covered_hours(flows: DataFrame) -> DataFrame:
     hour = 3_600_000_000
     first_hour = F.timestamp_micros(first + F.pmod(F.lit(hour) - F.pmod(first, F.lit(hour)), F.lit(hour)))
     return b.select(first_hour.alias("first_hour"), hour_start(F.col("_last")).alias("last_hour"))
-
-
-def restrict_to_covered(rollup: DataFrame, covered: DataFrame, time_col: str = "hour") -> DataFrame:
-    first = covered.select("first_hour").scalar()
-    last = covered.select("last_hour").scalar()
-    return rollup.filter((F.col(time_col) >= first) & (F.col(time_col) < last + F.expr("INTERVAL 1 HOUR")))
-
-
-def backfill(stored: DataFrame | None, rebuilt: DataFrame, covered: DataFrame, time_col: str = "hour") -> DataFrame:
-    """Replace stored rows of covered hours with rebuilt ones; keep the rest."""
-    fresh = restrict_to_covered(rebuilt, covered, time_col)
-    if stored is None:
-        return fresh
-    first = covered.select("first_hour").scalar()
-    last = covered.select("last_hour").scalar()
-    old = stored.filter((F.col(time_col) < first) | (F.col(time_col) >= last + F.expr("INTERVAL 1 HOUR")))
-    return old.unionByName(fresh)

@@ -2,10 +2,9 @@
 
 Facts are appended into date partitions and clustered by entity and time
 inside each date, which keeps an entity's rows together for the vectorised
-Parquet reader and lets a date predicate prune whole folders.  Retention
-writes the kept rows as a new version of a table; it never deletes files it
-did not create.  Rollup refresh recomputes only buckets inside the policy
-window, and readers add the not-yet-materialised tail from raw rows.
+Parquet reader and lets a date predicate prune whole folders.  The rules here
+say which rows retention keeps and which buckets a rollup refresh recomputes;
+`netpulse.plans.passes` applies them to lasting tables.
 """
 
 from __future__ import annotations
@@ -149,19 +148,3 @@ def tagged(rollup: DataFrame, name: str) -> DataFrame:
 def in_refresh_window(df: DataFrame, as_of) -> DataFrame:
     lo, hi = refresh_window(as_of)
     return df.filter((F.col("bucket") >= ts_lit(lo)) & (F.col("bucket") < ts_lit(hi)))
-
-
-def refresh(stored: DataFrame | None, recomputed: DataFrame, as_of) -> DataFrame:
-    """New stored version: buckets inside the window from `recomputed`, others kept."""
-    fresh = in_refresh_window(recomputed, as_of)
-    if stored is None:
-        return fresh
-    lo, hi = refresh_window(as_of)
-    outside = stored.filter((F.col("bucket") < ts_lit(lo)) | (F.col("bucket") >= ts_lit(hi)))
-    return outside.unionByName(fresh)
-
-
-def read_with_tail(stored: DataFrame, raw_rollup: DataFrame, as_of) -> DataFrame:
-    """What a reader sees at as_of: stored buckets before the window end plus raw-computed buckets after."""
-    _, hi = refresh_window(as_of)
-    return stored.filter(F.col("bucket") < ts_lit(hi)).unionByName(raw_rollup.filter(F.col("bucket") >= ts_lit(hi)))
