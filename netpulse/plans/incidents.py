@@ -299,12 +299,15 @@ def mark_incident_gaps(incidents: DataFrame, gaps: DataFrame, now) -> DataFrame:
 def incident_rows(
     unreachable: DataFrame, down: DataFrame, uplinks: DataFrame, aps: DataFrame, dhcp: DataFrame, conntrack: DataFrame
 ) -> DataFrame:
-    """Union of the six detectors in the incident table's shape."""
+    """Union of the six detectors in the incident table's shape; silences can be left out."""
     c = F.col
     base = ["customer_id", "router_id", "kind", "severity", "started_at", "ended_at", "monitoring_gap"]
-    parts = [
+    silences = [] if unreachable is None else [
         unreachable.select(*base, F.lit(None).cast("long").alias("site_id"), F.lit("").alias("subject"),
                            _detail(router=c("router"), gap_seconds=c("gap_seconds")).alias("detail")),
+    ]
+    parts = [
+        *silences,
         down.select(*base, F.lit(None).cast("long").alias("site_id"), F.lit("").alias("subject"),
                     _detail(router=c("router"), targets=c("targets"), buckets=c("buckets")).alias("detail")),
         uplinks.select(*base, F.lit(None).cast("long").alias("site_id"), c("interface").alias("subject"),
@@ -323,6 +326,17 @@ def incident_rows(
     return out.select(*INCIDENT_COLUMNS)
 
 
+def silence_rows(silences: DataFrame, routers: DataFrame) -> DataFrame:
+    """Silences (router_id, started_at, ended_at) of assigned routers in the incident table's shape, not yet checked for gaps."""
+    seconds = F.floor(seconds_between(F.col("ended_at"), F.col("started_at"))).cast("long")
+    return silences.join(_owned_routers(routers), "router_id").select(
+        "customer_id", "router_id", F.lit(None).cast("long").alias("site_id"),
+        F.lit("router_unreachable").alias("kind"), F.lit("outage").alias("severity"), F.lit("").alias("subject"),
+        "started_at", "ended_at", F.lit(False).alias("monitoring_gap"),
+        _detail(router=F.col("router"), gap_seconds=seconds).alias("detail"),
+    ).select(*INCIDENT_COLUMNS)
+
+
 MERGE_KEY = ["customer_id", "kind", "_rid", "subject", "started_at"]
 
 

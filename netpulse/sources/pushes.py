@@ -90,18 +90,49 @@ def _text_struct(names) -> T.StructType:
 METRICS_SCHEMA = T.StructType(
     [T.StructField(n, _S) for n in TOP_FIELDS]
     + [T.StructField(a, T.ArrayType(_text_struct(f))) for a, f in ARRAY_FIELDS.items()]
-    + [T.StructField(CORRUPT, _S)]
 )
+_SEALED_SCHEMA = T.StructType([T.StructField("doc", METRICS_SCHEMA), T.StructField("end", _S), T.StructField(CORRUPT, _S)])
 
 _CASTS = {"int": "long", "count": "int", "float": "double"}
 
 # Text fields that hold something else than text, and lists that are null: the
-# parsed document no longer shows either.  Quotes inside a text are escaped, so
-# a quoted name before a colon is always a key.
+# parsed document no longer shows either.  Bodies in which this pattern finds such a
+# field anywhere are looked at field by field.
 _TEXT_NAMES = {n for fields in (TOP_FIELDS, *ARRAY_FIELDS.values()) for n, (kind, _) in fields.items() if kind == "str"}
 WRONG_KIND = rf'"(?:{"|".join(sorted(_TEXT_NAMES))})"\s*:\s*[^"\sn]|"(?:{"|".join(ARRAY_FIELDS)})"\s*:\s*null'
 
 
+def _seal(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
+
+
+def _sealed(body: Column) -> Column:
+    """The body as a field of a document that ends with the body's checksum.
+
+    Parsers stop at the end of a document, whatever follows; the checksum is only
+    found if nothing but the document is in the body.
+    """
+    return F.concat(F.lit('{"doc":'), body, F.lit(',"end":"'), _seal(body), F.lit('"}'))
+
+
+def _kind(v: str, name: str) -> str:
+    return f"schema_of_variant(variant_get({v}, '$.{name}'))"
+
+
+def _kinds_ok() -> Column:
+    """Whether the text fields of the payload model in `body` hold texts and its lists are lists, each at its own place."""
+
+    def texts(v: str, fields: dict) -> str:
+        return " and ".join([f"coalesce({_kind(v, n)}, 'VOID') in ('STRING', 'VOID')" for n, (kind, _) in fields.items() if kind == "str"] or ["true"])
+
+    lists = [
+        f"({_kind('v', name)} is null or {_kind('v', name)} like 'ARRAY%' and forall(variant_get(v, '$.{name}', 'array<variant>'), e -> {texts('e', fields)}))"
+        for name, fields in ARRAY_FIELDS.items()
+    ]
+    checks = " and ".join([texts("v", TOP_FIELDS), *lists])
+    return F.expr(f"element_at(transform(array(try_parse_json(body)), v -> {checks}), 1)")
+
+
 def _number(c: Column, kind: str) -> Column:
     """The number a text stands for, else NULL; whole numbers may be written as 12.0."""
     return (c if kind == "float" else F.regexp_replace(c, r"\.0*$", "")).try_cast(_CASTS[kind])
@@ -143,7 +174,7 @@ def _element_typed(fields):
 
 
 def _payload_ok(p: Column) -> Column:
-    ok = p[CORRUPT].isNull()
+    ok = F.lit(True)
     for name, (kind, req) in TOP_FIELDS.items():
         ok = ok & _leaf_ok(p[name], kind, req)
     for arr, fields in ARRAY_FIELDS.items():
@@ -169,6 +200,12 @@ def _attribute(df: DataFrame, routers: DataFrame) -> DataFrame:
     ).withColumn("router_id", F.when(F.col("outcome") == "accepted", F.col("router_id"))).drop("_token")
 
 
+def attributed_pushes(rows: DataFrame, routers: DataFrame) -> DataFrame:
+    """Read pushes with the routers that their tokens name now; only accepted ones keep their payload."""
+    found = _attribute(rows, routers)
+    return found.withColumn("payload", F.when(F.col("outcome") == "accepted", F.col("payload"))).select(*METRICS_COLUMNS)
+
+
 def parse_metrics_pushes(pushes: DataFrame, routers: DataFrame) -> DataFrame:
     """One row per metrics push_id: push_id, time, outcome, router_id, payload.
 
@@ -178,26 +215,31 @@ def parse_metrics_pushes(pushes: DataFrame, routers: DataFrame) -> DataFrame:
     """
     # Repeats go first: the shuffle by push_id moves short texts instead of
     # typed documents, and parsing runs on all cores however few files landed.
-    rows = (
+    rows = read_metrics_pushes(pushes.dropDuplicates(["push_id"]))
+    return attributed_pushes(rows, routers)
+
+
+METRICS_COLUMNS = ["push_id", "time", "outcome", "router_id", "payload"]
+
+
+def read_metrics_pushes(pushes: DataFrame) -> DataFrame:
+    """Typed documents of metrics pushes and what is wrong with them, before their tokens are looked up."""
+    return (
         pushes.filter(F.col("endpoint") == "metrics")
         .select("push_id", F.col("received_at").alias("time"), "authorization", "body")
-        .dropDuplicates(["push_id"])
-        .withColumn("p", F.from_json("body", METRICS_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}))
+        .withColumn("whole", F.from_json(_sealed(F.col("body")), _SEALED_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}))
+        .withColumn("p", F.col("whole.doc"))
         .withColumn(
             "outcome",
-            F.when(F.col("p").isNull() | F.col(f"p.{CORRUPT}").isNotNull(), F.lit("invalid_json"))
-            .when(~_payload_ok(F.col("p")) | F.col("body").rlike(WRONG_KIND), F.lit("invalid_payload")),
+            F.when(
+                F.col("p").isNull() | F.col(f"whole.{CORRUPT}").isNotNull() | ~F.col("whole.end").eqNullSafe(_seal(F.col("body"))),
+                F.lit("invalid_json"),
+            )
+            .when(~_payload_ok(F.col("p")), F.lit("invalid_payload"))
+            .when(F.when(F.col("body").rlike(WRONG_KIND), ~F.coalesce(_kinds_ok(), F.lit(False))).otherwise(False), F.lit("invalid_payload")),
         )
-        .withColumn("typed", _typed_payload(F.col("p")))
-        .drop("p", "body")
-    )
-    rows = _attribute(rows, routers)
-    return rows.select(
-        "push_id",
-        "time",
-        "outcome",
-        "router_id",
-        F.when(F.col("outcome") == "accepted", F.col("typed")).alias("payload"),
+        .withColumn("payload", _typed_payload(F.col("p")))
+        .drop("whole", "p", "body")
     )
 
 
@@ -209,10 +251,11 @@ def _typed_payload(p: Column) -> Column:
 
 
 def metrics_ingest(lake: Lake) -> DataFrame:
-    """Stored metrics pushes of a lake; a push is attributed when it lands."""
-    return lake.stored(
-        "metrics_pushes", "router_pushes", lambda new: parse_metrics_pushes(new, lake.routers), "time", unique=("push_id",)
+    """Metrics pushes of a lake, each with the router that has its token now."""
+    stored = lake.stored(
+        "metrics_pushes", "router_pushes", lambda new: read_metrics_pushes(new.dropDuplicates(["push_id"])), "time", unique=("push_id",)
     )
+    return attributed_pushes(stored, lake.routers)
 
 
 def accepted_pushes(lake: Lake) -> DataFrame:
@@ -329,7 +372,8 @@ def parse_firmware_pushes(pushes: DataFrame, routers: DataFrame) -> DataFrame:
         pushes.filter(F.col("endpoint") == "firmware")
         .select("push_id", "received_at", "authorization", "body")
         .dropDuplicates(["push_id"])
-        .withColumn("v", F.expr("try_parse_json(body)"))
+        .withColumn("whole", F.try_parse_json(_sealed(F.col("body"))))
+        .withColumn("v", F.when(F.expr("variant_get(whole, '$.end', 'string')") == _seal(F.col("body")), F.expr("variant_get(whole, '$.doc')")))
     )
     is_object = F.expr("schema_of_variant(v)").startswith("OBJECT")
     ok = F.coalesce(is_object, F.lit(False))

@@ -34,15 +34,26 @@ def _lenient_int(text):
     return F.trim(text).try_cast("int")
 
 
+def of_assigned_sites(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Rows of the sites that have a customer now."""
+    return rows.join(assigned_sites(sites).select("site_id"), "site_id", "left_semi")
+
+
 def wifi_client_ingest(clients: DataFrame, devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Uniform client rows (client_metrics) of assigned sites."""
-    rows = clients.join(assigned_sites(sites).select("site_id"), "site_id", "left_semi").distinct()
+    return with_access_points(client_readings(of_assigned_sites(clients, sites)), devices)
+
+
+def client_readings(clients: DataFrame) -> DataFrame:
+    """Uniform client rows without repeats; the second vendor's have the serial number of their access point in `ap_ref`."""
+    rows = clients.distinct()
     unifi = rows.filter(F.col("vendor") == "unifi").select(
         F.col("polled_at").alias("time"),
         "poll_id",
         "site_id",
         F.col("mac").alias("client_mac"),
         F.col("ap_ref").alias("ap_mac"),
+        F.lit(None).cast("string").alias("ap_ref"),
         "signal",
         "satisfaction",
         "radio",
@@ -57,21 +68,15 @@ def wifi_client_ingest(clients: DataFrame, devices: DataFrame, sites: DataFrame)
         "hostname",
         "ip",
     )
-    serials = (
-        devices.filter((F.col("vendor") == "ruijie") & F.col("serial").isNotNull() & (F.col("serial") != ""))
-        .select("poll_id", F.col("serial").alias("ap_ref"), canonical_mac(F.col("mac")).alias("ap_mac"))
-        .groupBy("poll_id", "ap_ref")
-        .agg(F.max("ap_mac").alias("ap_mac"))
-    )
     ruijie = (
         rows.filter(F.col("vendor") == "ruijie")
-        .join(serials, ["poll_id", "ap_ref"], "left")
         .select(
             F.col("polled_at").alias("time"),
             "poll_id",
             "site_id",
             canonical_mac(F.col("mac")).alias("client_mac"),
-            "ap_mac",
+            F.lit(None).cast("string").alias("ap_mac"),
+            "ap_ref",
             "signal",
             F.lit(None).cast("int").alias("satisfaction"),
             F.when(F.col("radio") == "2.4G", "ng").when(F.col("radio") == "5G", "na").alias("radio"),
@@ -87,12 +92,30 @@ def wifi_client_ingest(clients: DataFrame, devices: DataFrame, sites: DataFrame)
             "ip",
         )
     )
-    return unifi.unionByName(ruijie).select(*CLIENT_COLUMNS)
+    return unifi.unionByName(ruijie).select(*CLIENT_COLUMNS, "ap_ref")
+
+
+def with_access_points(rows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Client rows whose access points are named by address, looked up by serial number where that is what a row has."""
+    serials = (
+        devices.filter((F.col("vendor") == "ruijie") & F.col("serial").isNotNull() & (F.col("serial") != ""))
+        .select("poll_id", F.col("serial").alias("ap_ref"), canonical_mac(F.col("mac")).alias("ap_mac"))
+        .groupBy("poll_id", "ap_ref")
+        .agg(F.max("ap_mac").alias("ap_mac"))
+    )
+    known = rows.filter(F.col("ap_ref").isNull()).select(*CLIENT_COLUMNS)
+    found = rows.filter(F.col("ap_ref").isNotNull()).drop("ap_mac").join(serials, ["poll_id", "ap_ref"], "left")
+    return known.unionByName(found.select(*CLIENT_COLUMNS))
 
 
 def wifi_device_ingest(devices: DataFrame, sites: DataFrame) -> DataFrame:
     """Access-point inventory rows (ap_inventory) of assigned sites."""
-    rows = devices.join(assigned_sites(sites).select("site_id"), "site_id", "left_semi").distinct()
+    return device_readings(of_assigned_sites(devices, sites))
+
+
+def device_readings(devices: DataFrame) -> DataFrame:
+    """Access-point inventory rows of all sites without repeats."""
+    rows = devices.distinct()
 
     def last_util(band: str):
         picked = F.filter(F.col("radio_stats"), lambda r: r["radio"] == band)
@@ -140,15 +163,12 @@ def wifi_device_ingest(devices: DataFrame, sites: DataFrame) -> DataFrame:
 
 
 def client_rows(lake: Lake) -> DataFrame:
-    """Stored client_metrics of a lake."""
-    return lake.stored(
-        "client_metrics", "wifi_clients", lambda new: wifi_client_ingest(new, lake.wifi_devices, lake.sites),
-        "time", unique=tuple(CLIENT_COLUMNS),
-    )
+    """client_metrics of a lake, for the sites that are assigned now."""
+    stored = lake.stored("client_metrics", "wifi_clients", client_readings, "time", unique=(*CLIENT_COLUMNS, "ap_ref"))
+    return with_access_points(of_assigned_sites(stored, lake.sites), lake.wifi_devices)
 
 
 def device_rows(lake: Lake) -> DataFrame:
-    """Stored ap_inventory of a lake."""
-    return lake.stored(
-        "ap_inventory", "wifi_devices", lambda new: wifi_device_ingest(new, lake.sites), "time", unique=tuple(DEVICE_COLUMNS)
-    )
+    """ap_inventory of a lake, for the sites that are assigned now."""
+    stored = lake.stored("ap_inventory", "wifi_devices", device_readings, "time", unique=tuple(DEVICE_COLUMNS))
+    return of_assigned_sites(stored, lake.sites).select(*DEVICE_COLUMNS)

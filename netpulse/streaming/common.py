@@ -15,6 +15,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from netpulse.sources.storage import BatchTable
 
@@ -40,20 +41,19 @@ def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path)
 
 
-def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
-    """Process everything available now in micro-batches, then stop.
+def start(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+          every: str | None = None) -> StreamingQuery:
+    """Start handling micro-batches: what is available now, or a batch every so often until the query is stopped.
 
-    A long-running deployment uses the same handler with a processing-time
-    trigger instead; the checkpoint makes a restart resume where it stopped.
+    The checkpoint makes a restart resume where the query stopped, in either way.
     """
-    query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.queryName(name).foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def run_available(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, name: str) -> None:
+    """Process everything available now in micro-batches, then stop."""
+    start(stream, handle, checkpoint, name).awaitTermination()
 
 
 class Clock:

@@ -12,38 +12,27 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from netpulse.functions.timecols import bucket5, to_micros, ts_lit
+from netpulse.functions.timecols import bucket5, to_micros, ts_lit, utc_date
 from netpulse.plans import flows as FW
 from netpulse.plans import incidents as INC
 from netpulse.plans import logs as LG
 from netpulse.plans import maintenance as MT
+from netpulse.plans import passes as PS
 from netpulse.plans import series as S
 from netpulse.sources import flows as FS
 from netpulse.sources import landed as LD
 from netpulse.sources import pushes as P
 from netpulse.sources import wifi as W
 from netpulse.sources.storage import BatchTable, unseen
-from netpulse.streaming.common import Clock, file_stream, not_older_than, older_than, run_available
+from netpulse.sources.store import TableStore, dates_between, dates_of
+from netpulse.streaming.common import Clock, file_stream, not_older_than, older_than, run_available, start
+from netpulse.streaming.silences import router_silences
 
 OUTCOME_COLUMNS = ["push_id", "time", "outcome", "router_id"]
 
 
-def _latest_version(table: BatchTable) -> DataFrame | None:
-    """Rows of the newest complete version written to a versioned table."""
-    df = table.read()
-    if df is None:
-        return None
-    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar())
-
-
-def _version_before(table: BatchTable, batch_id: int) -> DataFrame | None:
-    df = table.read(before=batch_id)
-    if df is None:
-        return None
-    return df.filter(F.col("batch_id") == df.agg(F.max("batch_id")).scalar()).drop("batch_id")
-
-
 # ------------------------------------------------------------------ S1
 
 
@@ -249,74 +238,122 @@ def _utc(micros: int) -> _dt.datetime:
     return _dt.datetime.fromtimestamp(0, _dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
-def stream_incidents(spark: SparkSession, pushes_path: str, routers: DataFrame, ap_inventory: DataFrame,
-                     sites: DataFrame, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """After each batch, run a detection pass ending at the newest push time and merge it.
+def watch_silences(spark: SparkSession, pushes_path: str, routers: DataFrame, store: TableStore, checkpoint: str,
+                   max_files_per_trigger: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Open and close incidents of silent routers in `store` as soon as event time tells."""
+    read = P.read_metrics_pushes(file_stream(spark, pushes_path, max_files_per_trigger))
+    accepted = P.attributed_pushes(read, routers).filter(F.col("outcome") == "accepted")
+
+    def handle(found: DataFrame, batch_id: int) -> None:
+        # Of a silence that began and ended in one batch, the merge keeps one row; its end counts.
+        whole = found.groupBy("router_id", "started_at").agg(F.max("ended_at").alias("ended_at"))
+        PS.record_incidents(store, INC.silence_rows(whole, routers))
+
+    return start(router_silences(accepted), handle, checkpoint, "router_silences", every)
+
+
+def watch_incidents(spark: SparkSession, pushes_path: str, routers: DataFrame, ap_inventory: DataFrame, sites: DataFrame,
+                    store: TableStore, checkpoint: str, max_files_per_trigger: int | None = None,
+                    every: str | None = None) -> StreamingQuery:
+    """After each batch, run a detection pass ending at the newest push time and merge it into `store`.
 
     The pass looks back six hours from the oldest push of the batch, and on to
     the start of incidents that reach into that time, so that they keep their
-    start and get closed.  Incidents that ended before the look-back are known
-    from earlier passes.  The incident table is versioned per batch.
+    start and get closed.  Only pushes of those dates are read.  Silences come
+    from their own query; the pass tells which of them monitoring gaps explain.
     """
-    parsed = BatchTable(spark, f"{out_root}/incident_pushes")
-    versions = BatchTable(spark, f"{out_root}/incidents")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_pushes(batch.filter(F.col("endpoint") == "metrics"), parsed, batch_id)
-        parsed.write(P.parse_metrics_pushes(fresh, routers), batch_id)
-        everything = parsed.read(before=batch_id + 1)
-        accepted = everything.filter(F.col("outcome") == "accepted")
-        newest = accepted.agg(F.unix_micros(F.max("time"))).first()[0]
-        oldest = accepted.filter(F.col("batch_id") == batch_id).agg(F.unix_micros(F.min("time"))).first()[0]
-        if oldest is None:
-            previous = _version_before(versions, batch_id)
-            if previous is not None:
-                versions.write(previous, batch_id)
+        if store.notes().get("pushes_of_batch", -1) < batch_id:
+            rows = P.read_metrics_pushes(batch.dropDuplicates(["push_id"])).withColumn("date", utc_date(F.col("time"))).persist()
+            past = store.read("metrics_pushes", dates_of(rows))
+            new = rows if past is None else rows.join(past.select("push_id"), "push_id", "left_anti")
+            times = new.agg(F.unix_micros(F.min("time")), F.unix_micros(F.max("time"))).first()
+            newest = max(x for x in (times[1], store.notes().get("newest_push"), 0) if x is not None)
+            noted = {"pushes_of_batch": batch_id, "oldest_new_push": times[0], "newest_push": newest}
+            store.update(lambda since: {"append": {"metrics_pushes": new}, "notes": noted})
+            rows.unpersist()
+        noted = store.notes()
+        if noted["oldest_new_push"] is None:
             return
-        stored = _version_before(versions, batch_id)
-        now, lookback = _utc(newest), _utc(oldest - LOOKBACK_SECONDS * 1_000_000)
+        now, lookback = _utc(noted["newest_push"]), _utc(noted["oldest_new_push"] - LOOKBACK_SECONDS * 1_000_000)
         reaching = F.col("ended_at").isNull() | (F.col("ended_at") >= ts_lit(lookback))
-        first = stored.filter(reaching).agg(F.unix_micros(F.min("started_at"))).first()[0] if stored is not None else None
+        stored = store.read("incidents")
+        first = None
+        if stored is not None:
+            stored = stored.drop("date").filter(reaching & (F.col("started_at") <= ts_lit(now)))
+            first = stored.filter("kind <> 'router_unreachable'").agg(F.unix_micros(F.min("started_at"))).first()[0]
         since = lookback if first is None else min(lookback, _utc(first))
-        gaps = INC.monitoring_gaps(accepted, since, now)
+        pushes = store.read("metrics_pushes", dates_between(since, now))
+        accepted = P.attributed_pushes(pushes, routers).filter(F.col("outcome") == "accepted").persist()
         found = INC.incident_rows(
-            INC.router_unreachable(accepted, routers, gaps, since, now),
-            INC.internet_down(P.path_metrics(accepted), routers, gaps, since, now),
-            INC.uplink_down(P.interface_metrics(accepted), P.uplink_metrics(accepted), routers, gaps, since, now),
-            INC.aps_offline(ap_inventory.filter(F.col("time") <= ts_lit(now)), sites, gaps, since, now),
-            INC.dhcp_full(P.dhcp_pool_metrics(accepted), routers, gaps, since, now),
-            INC.conntrack_full(P.router_metrics(accepted), routers, gaps, since, now),
-        )
-        versions.write(INC.merge_incidents(stored, found.filter(reaching)), batch_id)
+            None,
+            INC.internet_down(P.path_metrics(accepted), routers, None, since, now),
+            INC.uplink_down(P.interface_metrics(accepted), P.uplink_metrics(accepted), routers, None, since, now),
+            INC.aps_offline(ap_inventory.filter(F.col("time") <= ts_lit(now)), sites, None, since, now),
+            INC.dhcp_full(P.dhcp_pool_metrics(accepted), routers, None, since, now),
+            INC.conntrack_full(P.router_metrics(accepted), routers, None, since, now),
+        ).filter(reaching)
+        if stored is not None:
+            found = found.unionByName(stored.filter("kind = 'router_unreachable'"))
+        PS.record_incidents(store, INC.mark_incident_gaps(found, INC.monitoring_gaps(accepted, since, now), now))
+        accepted.unpersist()
 
-    run_available(file_stream(spark, pushes_path, max_files_per_trigger), handle,
-                  f"{out_root}/_checkpoints/incidents", "incident_watch")
-    latest = _latest_version(versions)
-    return latest.drop("batch_id") if latest is not None else None
+    return start(file_stream(spark, pushes_path, max_files_per_trigger), handle, checkpoint, "incident_watch", every)
+
+
+def stream_incidents(spark: SparkSession, pushes_path: str, routers: DataFrame, ap_inventory: DataFrame,
+                     sites: DataFrame, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Bring the incident table under `out_root` up to date with all pushes that have landed, and return it."""
+    store = TableStore(spark, f"{out_root}/tables")
+    watch_silences(spark, pushes_path, routers, store, f"{out_root}/_checkpoints/silences", max_files_per_trigger).awaitTermination()
+    watch_incidents(
+        spark, pushes_path, routers, ap_inventory, sites, store, f"{out_root}/_checkpoints/incidents", max_files_per_trigger
+    ).awaitTermination()
+    return store.read("incidents").drop("date")
 
 
 # ------------------------------------------------------------------ S5
 
 
+#: How much later than others a flow may arrive and still count before alerts go out.
+FLOWS_LATE = _dt.timedelta(hours=1)
+
+
 def stream_abuse_alerts(spark: SparkSession, flows_path: str, exporter_map: DataFrame, routers: DataFrame,
-                        start, end, out_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+                        start, end, out_root: str, max_files_per_trigger: int | None = None,
+                        late: _dt.timedelta = FLOWS_LATE, complete: bool = True) -> DataFrame:
     """Scan for abusive clients as flows arrive; alert once per event.
 
     client_minute partials are combined before any peak is taken.  A batch
     rescans every scan time whose 10-minute window holds a minute the batch
-    touched, so late records correct their scans; flags are versioned per
-    batch, events are merged from the latest flags, and an alert is written
-    only for an event key no earlier batch alerted.
+    touched, so late records correct their scans, and the returned events are
+    those of all flows read, however they came.
+
+    Alerts wait for the completeness mark: a scan is released to the stored events
+    and the outbox once flows `late` after it have been read, as flows still under
+    way can raise the median that clients are compared with.  With `complete`, all
+    flows up to `end` have landed and the rest is released, too.
     """
     partials = BatchTable(spark, f"{out_root}/abuse_client_minute_partials")
-    flags = BatchTable(spark, f"{out_root}/abuse_flags")
-    alerts = BatchTable(spark, f"{out_root}/abuse_outbox")
+    clock = Clock(spark, f"{out_root}/abuse_clock")
+    store = TableStore(spark, f"{out_root}/tables")
     first, last, step = FW.scan_times(start, end)
     window = FW.ABUSE_WINDOW_MINUTES * 60 * 1_000_000
 
+    def release(mark: int) -> None:
+        """Hand over the scans up to the mark that haven't been handed over."""
+        since = store.notes().get("abuse_mark", first - 1)
+        if mark > since:
+            at = F.unix_micros(F.col("now"))
+            PS.record_abuse(store, store.read("abuse_flags").drop("date").filter((at > since) & (at <= mark)))
+            store.update(lambda version: {"notes": {"abuse_mark": mark}})
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        part = FW.client_minute(FS.flow_ingest(batch)).persist()
+        flows = FS.flow_ingest(batch)
+        part = FW.client_minute(flows).persist()
         partials.write(part, batch_id)
+        clock.record(flows, "ts", batch_id)
         m = F.unix_micros(F.col("minute"))
         lo = F.greatest(F.lit(first), m + F.pmod(F.lit(first) - m, F.lit(step)))
         hi = F.least(F.lit(last), m + F.lit(window) - F.lit(1))
@@ -324,31 +361,34 @@ def stream_abuse_alerts(spark: SparkSession, flows_path: str, exporter_map: Data
             F.explode(F.when(lo <= hi, F.sequence(lo, hi, F.lit(step))).otherwise(F.array().cast("array<bigint>")))
             .alias("_scan")
         ).distinct().select(F.timestamp_micros(F.col("_scan")).alias("now"))
-        combined = _sum_client_minute(partials.read(before=batch_id + 1))
-        combined = combined.filter(F.col("minute") <= F.timestamp_micros(F.lit(last)))
-        rescanned = FW.abuse_flags(combined, exporter_map, routers, start, end).join(touched, "now", "left_semi")
-        previous = _version_before(flags, batch_id)
-        if previous is not None:
-            kept = previous.join(touched, "now", "left_anti")
-            current = kept.unionByName(rescanned)
-        else:
-            current = rescanned
-        flags.write(current, batch_id)
-        events = FW.merge_abuse_events(current.drop("batch_id") if "batch_id" in current.columns else current)
-        past_alerts = alerts.read(before=batch_id)
-        new_events = events.select(*FW.EVENT_KEY, "customer_id", "first_seen", "peak_conn_rate")
-        if past_alerts is not None:
-            new_events = new_events.join(past_alerts.select(*FW.EVENT_KEY), FW.EVENT_KEY, "left_anti")
-        alerts.write(new_events, batch_id)
+        reach = part.agg(F.min(m), F.max(m)).first()
+        combined = partials.read(before=batch_id + 1)
+        if reach[0] is not None:
+            # Scans that the batch touches read no further than a window around its minutes.
+            combined = combined.filter(m.between(reach[0] - window, min(reach[1] + window, last)))
+        rescanned = FW.abuse_flags(_sum_client_minute(combined), exporter_map, routers, start, end).join(touched, "now", "left_semi")
+        rescanned = rescanned.withColumn("date", utc_date(F.col("now")))
+        dates = dates_of(touched.select(utc_date(F.col("now")).alias("date")))
+
+        def corrected(since: int) -> dict:
+            flags = store.read("abuse_flags", dates, version=since)
+            return {"replace": {"abuse_flags": (rescanned if flags is None else flags.join(touched, "now", "left_anti").unionByName(rescanned), dates)}}
+
+        store.update(corrected)
+        newest = clock.before(batch_id + 1).agg(F.unix_micros(F.max("newest"))).first()[0]
+        if newest is not None:
+            release(newest - late // _dt.timedelta(microseconds=1))
         part.unpersist()
 
     run_available(file_stream(spark, flows_path, max_files_per_trigger), handle,
                   f"{out_root}/_checkpoints/abuse", "abuse_watch")
-    latest = _latest_version(flags)
-    if latest is None:  # no client was ever flagged
+    flags = store.read("abuse_flags")
+    if flags is None:  # nothing has landed
         minutes = FW.client_minute(FS.flow_ingest(spark.read.parquet(flows_path).limit(0)))
-        latest = FW.abuse_flags(minutes, exporter_map, routers, start, end)
-    return FW.merge_abuse_events(latest.drop("batch_id"))
+        return FW.merge_abuse_events(FW.abuse_flags(minutes, exporter_map, routers, start, end))
+    if complete:
+        release(last)
+    return FW.merge_abuse_events(flags.drop("date"))
 
 
 # ------------------------------------------------------------------ S6

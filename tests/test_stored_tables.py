@@ -47,14 +47,51 @@ def test_time_filter_reaches_the_scan(spark, data_root):
     ({"pings": None}, "invalid_payload"),
     ({"dhcp_pools": [{"pool_name": "a", "total_addresses": 1 << 40, "active_leases": 0}]}, "invalid_payload"),
     ({"uptime": 'a "uptime": 5'}, "unknown_token"),
+    ({"extra": {"name": 1, "pings": None}}, "unknown_token"),
+    ({"extra": {"name": 1}, "uptime": 5}, "invalid_payload"),
+    ({"health": [{"name": "a", "value": "1"}, {"name": 1, "value": "1"}]}, "invalid_payload"),
 ])
 def test_payload_model(spark, changed, outcome):
-    # A made-up push with a made-up token.
-    body = {"router_id": "r", "rx_bytes": 1, "tx_bytes": 2, "uptime": "1d"} | changed
-    pushes = spark.createDataFrame([(1, "metrics", "Bearer x", json.dumps(body))], "push_id long, endpoint string, authorization string, body string")
+    assert outcome_of(spark, json.dumps(body_with(changed))) == outcome
+
+
+def body_with(changed):
+    """A made-up push."""
+    return {"router_id": "r", "rx_bytes": 1, "tx_bytes": 2, "uptime": "1d"} | changed
+
+
+def outcome_of(spark, body, endpoint="metrics", parse=P.parse_metrics_pushes):
+    # The token is made up, too.
+    pushes = spark.createDataFrame([(1, endpoint, "Bearer x", body)], "push_id long, endpoint string, authorization string, body string")
     routers = spark.createDataFrame([], "router_id long, auth_token string")
-    found = P.parse_metrics_pushes(pushes.withColumn("received_at", F.current_timestamp()), routers)
-    assert [r.outcome for r in found.collect()] == [outcome]
+    return parse(pushes.withColumn("received_at", F.current_timestamp()), routers).first().outcome
+
+
+@pytest.mark.parametrize("change, outcome", [
+    (lambda text: f" {text}\n", "unknown_token"),
+    (lambda text: text + " x", "invalid_json"),
+    (lambda text: text + "} x", "invalid_json"),
+    (lambda text: text + text, "invalid_json"),
+    (lambda text: text.replace('"', "'"), "invalid_json"),
+    (lambda text: text[:-1], "invalid_json"),
+])
+def test_a_body_is_one_document_and_nothing_else(spark, change, outcome):
+    assert outcome_of(spark, change(json.dumps(body_with({})))) == outcome
+    report = {"router_id": "r", "routeros_version": "7", "current_firmware": "7"}
+    assert outcome_of(spark, change(json.dumps(report)), "firmware", P.parse_firmware_pushes) == outcome
+
+
+def test_results_follow_routers_and_sites(spark, data_root):
+    out, _ = landing(spark, data_root, 1)
+    routers, sites = (spark.createDataFrame(spark.read.parquet(f"{out}/{name}.parquet").toPandas()) for name in ("routers", "sites"))
+    sites.withColumn("customer_id", F.lit(None).cast("long")).write.mode("overwrite").parquet(f"{out}/sites.parquet")
+    accepted = jobs.metrics_ingest(spark, out).filter("outcome = 'accepted'").count()
+    assert jobs.wifi_client_ingest(spark, out).count() == 0
+    # Half of the routers leave the register, and all sites get a customer.
+    routers.filter("router_id % 2 = 0").write.mode("overwrite").parquet(f"{out}/routers.parquet")
+    sites.withColumn("customer_id", F.lit(1).cast("long")).write.mode("overwrite").parquet(f"{out}/sites.parquet")
+    assert 0 < jobs.metrics_ingest(spark, out).filter("outcome = 'accepted'").count() < accepted
+    assert jobs.wifi_client_ingest(spark, out).count() == spark.read.parquet(f"{out}/wifi_clients.parquet").distinct().count()
 
 
 def test_incident_stream_in_one_batch_equals_the_detection_pass(spark, data_root):
