@@ -54,6 +54,19 @@ class Defaults:
 D = Defaults()
 
 
+DAY = _dt.timedelta(days=1)
+
+
+def _during(spark: SparkSession, data_dir: str, start, end=None):
+    """The lake's tables for the dates of a period."""
+    return lake(spark, data_dir).during(to_datetime(start), None if end is None else to_datetime(end))
+
+
+def _recently(spark: SparkSession, data_dir: str, as_of):
+    """The lake's tables for current values, which are at most a day old."""
+    return _during(spark, data_dir, to_datetime(as_of) - DAY, as_of)
+
+
 def _metric(spark, data_dir, name):
     return P.metric_table(lake(spark, data_dir), name)
 
@@ -95,41 +108,41 @@ def wifi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, start, end)
     return S.traffic_series(P.metric_table(L, "uplink_metrics"), L.routers, start, end)
 
 
 def uplink_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, start, end)
     return S.uplink_series(P.metric_table(L, "uplink_metrics"), L.routers, start, end)
 
 
 def path_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    return S.path_series(path_rollup(spark, data_dir), start, end)
+    return S.path_series(S.path_rollup(P.metric_table(_during(spark, data_dir, start, end), "path_metrics")), start, end)
 
 
 def resource_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
-    return S.resource_series(router_rollup(spark, data_dir), L.routers, start, end)
+    L = _during(spark, data_dir, start, end)
+    return S.resource_series(S.router_rollup(P.metric_table(L, "router_metrics")), L.routers, start, end)
 
 
 def client_count_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, start, end)
     return S.client_count_series(W.client_rows(L), L.sites, start, end)
 
 
 def wifi_quality_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
-    return S.wifi_quality_series(wifi_rollup(spark, data_dir), L.sites, start, end)
+    L = _during(spark, data_dir, start, end)
+    return S.wifi_quality_series(S.wifi_rollup(W.client_rows(L)), L.sites, start, end)
 
 
 def conntrack_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, start, end)
     return S.conntrack_series(P.metric_table(L, "router_metrics"), L.routers, start, end)
 
 
 def core_load_series(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, start, end)
     return S.core_load_series(P.metric_table(L, "cpu_core_metrics"), L.routers, start, end)
 
 
@@ -166,57 +179,57 @@ def equipment_inventory(spark: SparkSession, data_dir: str, as_of=D.as_of) -> Da
 
 
 def period_kpis(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, start, end)
     return ST.period_kpis(
         P.metric_table(L, "path_metrics"), W.client_rows(L), L.customers, L.routers, L.sites, start, end
     )
 
 
 def current_kpis(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.current_kpis(W.client_rows(L), W.device_rows(L), L.customers, L.sites, as_of)
 
 
 def ap_status(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.ap_status(W.device_rows(L), L.sites, as_of)
 
 
 def ap_load(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.ap_load(W.device_rows(L), L.sites, as_of)
 
 
 def band_share(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.band_share(W.client_rows(L), L.sites, as_of)
 
 
 def ap_model_counts(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.ap_model_counts(W.device_rows(L), L.sites, as_of)
 
 
 def known_uplinks(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     since = to_datetime(as_of) - _dt.timedelta(hours=24)
     return ST.known_uplinks(P.metric_table(L, "uplink_metrics"), L.routers, since, as_of)
 
 
 def interface_problems(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.interface_problems(
         P.metric_table(L, "interface_metrics"), known_uplinks(spark, data_dir, as_of), L.routers, as_of
     )
 
 
 def hardware_health(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.hardware_health(P.metric_table(L, "health_metrics"), L.routers, as_of)
 
 
 def dhcp_status(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _recently(spark, data_dir, as_of)
     return ST.dhcp_status(P.metric_table(L, "dhcp_pool_metrics"), L.routers, as_of)
 
 
@@ -250,26 +263,26 @@ def fleet_audit(spark: SparkSession, data_dir: str, as_of=D.as_of) -> DataFrame:
 
 
 def monitoring_gaps(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     return L.derived(
-        f"monitoring_gaps:{since}:{now}", lambda: INC.monitoring_gaps(_accepted(spark, data_dir), since, now)
+        f"monitoring_gaps:{since}:{now}", lambda: INC.monitoring_gaps(P.accepted_pushes(L), since, now)
     )
 
 
 def router_unreachable(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     gaps = monitoring_gaps(spark, data_dir, since, now)
-    return INC.router_unreachable(_accepted(spark, data_dir), L.routers, gaps, since, now)
+    return INC.router_unreachable(P.accepted_pushes(L), L.routers, gaps, since, now)
 
 
 def internet_down(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     gaps = monitoring_gaps(spark, data_dir, since, now)
     return INC.internet_down(P.metric_table(L, "path_metrics"), L.routers, gaps, since, now)
 
 
 def uplink_down(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     gaps = monitoring_gaps(spark, data_dir, since, now)
     return INC.uplink_down(
         P.metric_table(L, "interface_metrics"), P.metric_table(L, "uplink_metrics"), L.routers, gaps, since, now
@@ -277,19 +290,19 @@ def uplink_down(spark: SparkSession, data_dir: str, since=D.start, now=D.end) ->
 
 
 def aps_offline(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     gaps = monitoring_gaps(spark, data_dir, since, now)
     return INC.aps_offline(W.device_rows(L), L.sites, gaps, since, now)
 
 
 def dhcp_full(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     gaps = monitoring_gaps(spark, data_dir, since, now)
     return INC.dhcp_full(P.metric_table(L, "dhcp_pool_metrics"), L.routers, gaps, since, now)
 
 
 def conntrack_full(spark: SparkSession, data_dir: str, since=D.start, now=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
     gaps = monitoring_gaps(spark, data_dir, since, now)
     return INC.conntrack_full(P.metric_table(L, "router_metrics"), L.routers, gaps, since, now)
 
@@ -300,10 +313,10 @@ def _found_incidents(spark: SparkSession, data_dir: str, since, now) -> DataFram
     The six detectors run without gap attribution and the monitoring-gap
     flag is set once on their union.
     """
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, since)
 
     def build():
-        accepted = _accepted(spark, data_dir)
+        accepted = P.accepted_pushes(L)
         found = INC.incident_rows(
             INC.router_unreachable(accepted, L.routers, None, since, now),
             INC.internet_down(P.metric_table(L, "path_metrics"), L.routers, None, since, now),
@@ -553,14 +566,15 @@ def log_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_alerts(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    return LG.log_alerts(LD.logs(lake(spark, data_dir)), start, end)
+    # The longest rule looks back for less than a day.
+    return LG.log_alerts(LD.logs(_during(spark, data_dir, to_datetime(start) - DAY, end)), start, end)
 
 
 # ------------------------------------------------------------- reports
 
 
 def data_coverage(spark: SparkSession, data_dir: str, as_of=D.as_of, start=D.start, end=D.end) -> DataFrame:
-    L = lake(spark, data_dir)
+    L = _during(spark, data_dir, min(to_datetime(start), to_datetime(as_of) - DAY))
     return RP.data_coverage(
         L.customers, L.routers, L.sites,
         P.metric_table(L, "uplink_metrics"), P.metric_table(L, "cpu_core_metrics"),

@@ -64,5 +64,5 @@ def flow_ingest_counts(records: DataFrame) -> DataFrame:
 
 
 def flows_raw(lake: Lake) -> DataFrame:
-    """Kept flows of a lake (not cached: each job's scan keeps only the columns it reads)."""
-    return lake.derived("flows_raw", lambda: flow_ingest(lake.flow_records), persist=False)
+    """Stored flows of a lake."""
+    return lake.stored("flows_raw", "flow_records", flow_ingest, "ts")

@@ -250,16 +250,22 @@ def _typed_payload(p: Column) -> Column:
     )
 
 
-def metrics_ingest(lake: Lake) -> DataFrame:
-    """Metrics pushes of a lake, each with the router that has its token now."""
-    stored = lake.stored(
+def _read_pushes(lake: Lake) -> DataFrame:
+    return lake.stored(
         "metrics_pushes", "router_pushes", lambda new: read_metrics_pushes(new.dropDuplicates(["push_id"])), "time", unique=("push_id",)
     )
-    return attributed_pushes(stored, lake.routers)
+
+
+def metrics_ingest(lake: Lake) -> DataFrame:
+    """Metrics pushes of a lake, each with the router that has its token now."""
+    return attributed_pushes(_read_pushes(lake), lake.routers)
 
 
 def accepted_pushes(lake: Lake) -> DataFrame:
-    return metrics_ingest(lake).filter(F.col("outcome") == "accepted")
+    """Accepted pushes only; their documents are read no further than a job needs."""
+    tokens = lake.routers.select(F.col("auth_token").alias("_token"), "router_id")
+    good = _read_pushes(lake).filter(F.col("outcome").isNull()).withColumn("_token", bearer_token(F.col("authorization")))
+    return good.join(tokens, "_token").select("push_id", "time", F.lit("accepted").alias("outcome"), "router_id", "payload")
 
 
 def metrics_ingest_outcomes(lake: Lake) -> DataFrame:

@@ -1,4 +1,5 @@
 import datetime as dt
+import random
 
 from netpulse.plans import configs as CF
 from netpulse.plans import sla as SL
@@ -30,7 +31,7 @@ def apply(old_lines, rows):
         by_hunk.setdefault(hunk, []).append((op, o, n, text))
     for hunk in sorted(by_hunk):
         items = by_hunk[hunk]
-        first_old = min(o for op, o, n, t in items if o is not None)
+        first_old = min((o for op, o, n, t in items if o is not None), default=1)
         new.extend(old_lines[i:first_old - 1])
         i = first_old - 1
         for op, o, n, text in items:
@@ -56,6 +57,28 @@ def test_diff_rows_reproduce_new_text():
     assert len(context) <= 6
 
 
+def common_lines(a, b):
+    """Length of the longest common subsequence, by comparing all positions."""
+    row = [0] * (len(b) + 1)
+    for x in a:
+        above = 0
+        for j, y in enumerate(b):
+            above, row[j + 1] = row[j + 1], above + 1 if x == y else max(row[j + 1], row[j])
+    return row[-1]
+
+
+def test_no_diff_is_longer_than_the_shortest():
+    rng = random.Random(4)
+    for _ in range(2000):
+        old, new = ([rng.choice("abcdef"[: rng.randrange(1, 7)]) for _ in range(rng.randrange(25))] for _ in range(2))
+        rows = list(CF.unified_rows("\n".join(old), "\n".join(new)))
+        assert apply(old, rows) == new
+        assert sum(row[1] != " " for row in rows) == len(old) + len(new) - 2 * common_lines(old, new)
+        for _, op, old_no, new_no, text in rows:
+            assert (old_no is None) == (op == "+") and (new_no is None) == (op == "-")
+            assert (old_no is None or old[old_no - 1] == text) and (new_no is None or new[new_no - 1] == text)
+
+
 def test_history_neighbours(spark):
     t = [dt.datetime(2024, 3, 4, h) for h in (1, 2, 3)]
     snaps = spark.createDataFrame(
