@@ -9,6 +9,7 @@ Reporting parameters (period, `as_of`, thresholds) default to the values in
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,7 @@ from netpulse.sources import flows as FS
 from netpulse.sources import forms as FO
 from netpulse.sources import landed as LD
 from netpulse.sources import pushes as P
+from netpulse.sources import rejects as RJ
 from netpulse.sources import wifi as W
 from netpulse.sources.storage import BatchTable, new_location
 from netpulse.sources.store import TableStore
@@ -84,6 +86,14 @@ def firmware_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.firmware_ingest(L.router_pushes, L.routers)
 
 
+def input_rejects(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
+    """Store and return all inputs that ingestion refused, with the reason."""
+    L, store = lake(spark, data_dir), _tables(spark, tables)
+    refused = RJ.input_rejects(P.metrics_ingest_outcomes(L), L.router_pushes, L.routers, L.config_uploads, L.form_posts)
+    store.change(replace={"input_rejects": (refused.withColumn("date", utc_date(F.col("received_at"))), None)})
+    return store.read("input_rejects").drop("date")
+
+
 def wifi_client_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.client_rows(lake(spark, data_dir))
 
@@ -586,30 +596,39 @@ def data_coverage(spark: SparkSession, data_dir: str, as_of=D.as_of, start=D.sta
     )
 
 
-def report_run(spark: SparkSession, data_dir: str, start=D.start, end=D.end) -> DataFrame:
-    """Every customer's report status and headline for the period [start, end)."""
+def report_run(spark: SparkSession, data_dir: str, start=D.start, end=D.end, out_dir: str | None = None) -> DataFrame:
+    """Write every customer's report datasets for [start, end) and return each report's status and headline.
+
+    Datasets go to `out_dir`, or to a new folder that only this run knows.
+    """
     L = lake(spark, data_dir)
     s, e = to_datetime(start), to_datetime(end)
+    written = _written_reports(spark, data_dir, out_dir or new_location(spark, "reports"), start, end)
     return RP.report_run(
         L.customers,
         SL.sla_period(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
         current_kpis(spark, data_dir, end),
         period_kpis(spark, data_dir, start, end),
+        sorted({customer for failed in written.values() for customer in failed}),
     )
 
 
 def write_report_datasets(spark: SparkSession, data_dir: str, out_dir: str, start=D.start, end=D.end) -> DataFrame:
-    """Write each report dataset for all customers with a report address, partitioned by customer_id.
+    """Write each report dataset for all customers with a report address; one row per dataset with its rows and failed customers."""
+    written = _written_reports(spark, data_dir, out_dir, start, end)
+    tables = {name: BatchTable(spark, f"{out_dir.rstrip('/')}/{name}").read() for name in written}
+    counts = [(name, 0 if tables[name] is None else tables[name].count(), failed) for name, failed in written.items()]
+    return spark.createDataFrame(counts, "dataset string, rows long, failed array<long>")
 
-    Returns one row per dataset with its row count.  Datasets are computed
-    fleet-wide, so a customer with odd data cannot stop the others.
-    """
+
+def _written_reports(spark: SparkSession, data_dir: str, out_dir: str, start, end) -> dict[str, list[int]]:
+    """Write the report datasets, some at a time, partitioned by customer_id; the failed customers of each."""
     s, e = to_datetime(start), to_datetime(end)
-    addressed = lake(spark, data_dir).customers.filter(F.col("report_email") != "").select("customer_id")
+    L = lake(spark, data_dir)
+    addressed = L.customers.filter(F.col("report_email") != "").select("customer_id")
     built = {
         "traffic_series": traffic_series(spark, data_dir, start, end),
-        "path_series": path_series(spark, data_dir, start, end)
-        .join(lake(spark, data_dir).routers.select("router_id", "customer_id"), "router_id"),
+        "path_series": path_series(spark, data_dir, start, end).join(L.routers.select("router_id", "customer_id"), "router_id"),
         "resource_series": resource_series(spark, data_dir, start, end),
         "client_count_series": client_count_series(spark, data_dir, start, end),
         "wifi_quality_series": wifi_quality_series(spark, data_dir, start, end),
@@ -623,15 +642,13 @@ def write_report_datasets(spark: SparkSession, data_dir: str, out_dir: str, star
         "sla_period": SL.sla_period(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
         "sla_ytd": SL.sla_ytd(_sla_rows(spark, data_dir), _tickets(spark, data_dir), s, e),
     }
-    counts = []
-    for name, df in built.items():
-        table = BatchTable(spark, f"{out_dir.rstrip('/')}/{name}")
-        # One or few files per customer, however many tasks computed its rows.
-        rows = df.join(addressed, "customer_id", "left_semi").repartition("customer_id")
-        table.write(rows, 0, partition_by=("customer_id",))
-        written = table.read()
-        counts.append((name, 0 if written is None else written.count()))
-    return spark.createDataFrame(counts, "dataset string, rows long")
+
+    def write(name: str) -> list[int]:
+        rows = built[name].join(addressed, "customer_id", "left_semi")
+        return RP.write_reports(rows, addressed, BatchTable(spark, f"{out_dir.rstrip('/')}/{name}"))
+
+    with ThreadPoolExecutor(4) as pool:
+        return dict(zip(built, pool.map(write, built), strict=True))
 
 
 # ------------------------------------------------------------- maintenance

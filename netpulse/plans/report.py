@@ -2,15 +2,19 @@
 
 A report run builds every customer's datasets in one pass: each dataset is a
 fleet-wide DataFrame keyed by customer_id (so one job per dataset, not one per
-customer), and a customer without a report address is marked skipped.
+customer), and a customer without a report address is marked skipped.  If a
+customer's data breaks a job, that customer is found and left out as failed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netpulse.functions.timecols import ts_lit
+from netpulse.sources.storage import BatchTable
 
 
 def _flag(keys: DataFrame, name: str) -> DataFrame:
@@ -93,8 +97,44 @@ def _pair(label: str, value) -> F.Column:
     return F.struct(F.lit(label).alias("label"), value.alias("value"))
 
 
-def report_run(customers: DataFrame, sla_period: DataFrame, current: DataFrame, period: DataFrame) -> DataFrame:
-    """Per customer: built or skipped, with the report's headline figures."""
+#: Customers that may fail in one dataset before the cause is taken to lie elsewhere.
+MOST_FAILURES = 20
+
+
+def failing_customers(rows: DataFrame, customers: DataFrame) -> list[int]:
+    """Customers whose rows can't be computed, found by trying halves of the customers until those that fail are alone."""
+    failed, parts = [], [(1, 0), (1, 1)]
+    while parts and len(failed) <= MOST_FAILURES:
+        halvings, number = parts.pop()
+        mine = F.pmod(F.xxhash64("customer_id"), F.lit(1 << halvings)) == number
+        try:
+            rows.filter(mine).write.format("noop").mode("overwrite").save()
+        except Exception:
+            left = [row.customer_id for row in customers.filter(mine).select("customer_id").limit(2).collect()]
+            if len(left) == 2:
+                parts += [(halvings + 1, number), (halvings + 1, number + (1 << halvings))]
+            failed += left if len(left) == 1 else []
+    return failed
+
+
+def write_reports(rows: DataFrame, customers: DataFrame, table: BatchTable) -> list[int]:
+    """Write a dataset of all customers in one job, filed by customer; returns those left out as their data can't be computed."""
+    failed = []
+    while True:
+        try:
+            # One or few files per customer, however many tasks computed its rows.
+            good = rows.filter(~F.col("customer_id").isin(failed)) if failed else rows
+            table.write(good.repartition("customer_id"), 0, partition_by=("customer_id",))
+            return failed
+        except Exception:
+            found = [] if failed else failing_customers(rows, customers)
+            if not 0 < len(found) <= MOST_FAILURES:
+                raise
+            failed = found
+
+
+def report_run(customers: DataFrame, sla_period: DataFrame, current: DataFrame, period: DataFrame, failed: Iterable[int] = ()) -> DataFrame:
+    """Per customer: built, skipped or failed, with the headline figures of built reports."""
     s = sla_period.select("customer_id", "sla_fmt", "tickets", F.lit(True).alias("_sla"))
     c = current.select("customer_id", "aps_online", "aps_offline")
     p = period.select("customer_id", "avg_latency", "avg_loss")
@@ -115,8 +155,5 @@ def report_run(customers: DataFrame, sla_period: DataFrame, current: DataFrame,
         F.when(~has_sla, F.array(_pair("Average Latency", latency), _pair("Average Packet Loss", loss))).otherwise(empty),
     )
     skipped = F.col("report_email").isNull() | (F.col("report_email") == "")
-    return rows.select(
-        "customer_id",
-        F.when(skipped, "skipped").otherwise("built").alias("status"),
-        F.when(skipped, empty).otherwise(headline).alias("headline"),
-    )
+    status = F.when(skipped, "skipped").when(F.col("customer_id").isin(list(failed)), "failed").otherwise("built")
+    return rows.select("customer_id", status.alias("status"), F.when(status == "built", headline).otherwise(empty).alias("headline"))

@@ -115,6 +115,15 @@ def _sealed(body: Column) -> Column:
     return F.concat(F.lit('{"doc":'), body, F.lit(',"end":"'), _seal(body), F.lit('"}'))
 
 
+def named_sender(body: Column) -> Column:
+    """The router_id that a body gives, if the body is a JSON object with a text there."""
+    def sender(v: Column) -> Column:
+        end, name = F.try_variant_get(v, "$.end", "string"), F.variant_get(v, "$.doc.router_id", "string")
+        return F.when((end == _seal(body)) & (F.schema_of_variant(F.variant_get(v, "$.doc.router_id", "variant")) == "STRING"), name)
+
+    return F.element_at(F.transform(F.array(F.try_parse_json(_sealed(body))), sender), 1)
+
+
 def _kind(v: str, name: str) -> str:
     return f"schema_of_variant(variant_get({v}, '$.{name}'))"
 

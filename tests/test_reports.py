@@ -1,8 +1,13 @@
 import datetime as dt
 import random
 
+import pytest
+from pyspark.sql import functions as F
+
 from netpulse.plans import configs as CF
+from netpulse.plans import report as RP
 from netpulse.plans import sla as SL
+from netpulse.sources.storage import BatchTable, new_location
 
 
 def test_node_weighted_sla(spark):
@@ -91,3 +96,25 @@ def test_history_neighbours(spark):
     assert out[2]["prev_time"] == t[0]
     diffs = CF.config_diff(snaps).collect()
     assert {r["time"] for r in diffs} == {t[1], t[2]}
+
+
+def test_a_failing_customer_does_not_stop_the_others(spark):
+    customers = spark.range(1, 41).withColumnRenamed("id", "customer_id")
+    # Made-up readings, of which those of two customers aren't numbers.
+    rows = customers.withColumn("reading", F.when(F.col("customer_id").isin(7, 30), "many").otherwise("5"))
+    rows = rows.select("customer_id", F.col("reading").cast("int").alias("reading"))
+    table = BatchTable(spark, new_location(spark, "reports"))
+    assert sorted(RP.write_reports(rows, customers, table)) == [7, 30]
+    assert {row.customer_id for row in table.read().collect()} == set(range(1, 41)) - {7, 30}
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        RP.write_reports(customers.withColumn("reading", F.lit("many").cast("int") + F.col("customer_id")), customers, table)
+
+
+def test_report_status(spark):
+    customers = spark.createDataFrame([(1, "a@example.org"), (2, ""), (3, None), (4, "b@example.org")], "customer_id long, report_email string")
+    sla = spark.createDataFrame([(1, "99.00%", 2)], "customer_id long, sla_fmt string, tickets long")
+    current = spark.createDataFrame([(1, 3, 1), (4, 0, 0)], "customer_id long, aps_online long, aps_offline long")
+    period = spark.createDataFrame([(1, 5.0, 0.1)], "customer_id long, avg_latency double, avg_loss double")
+    found = {row.customer_id: (row.status, [tuple(x) for x in row.headline]) for row in RP.report_run(customers, sla, current, period, [4]).collect()}
+    headline = [("SLA Achievement", "99.00%"), ("Tickets This Period", "2"), ("Access Points Online", "3 / 4")]
+    assert found == {1: ("built", headline), 2: ("skipped", []), 3: ("skipped", []), 4: ("failed", [])}
