@@ -36,7 +36,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from netpulse.llm.textcols import mixed, packed, powers, slices, text_bytes, unpacked
-from netpulse.sources.storage import computed_once
 
 LENGTH, TOKEN, LEAD = 50, 8, 24
 #: Bytes of text on a shelf, and of the table for each bucket; documents that splitters are sampled from, and tokens from each.
@@ -190,7 +189,7 @@ def _compared(rows: pa.Table, buckets: int) -> pa.Table:
     of = shelf[piece[run]]
     by_shelf = np.argsort(of, kind="stable")
     for some in np.split(by_shelf, np.flatnonzero(np.diff(of[by_shelf])) + 1) if len(run) else []:
-        out.append((0, int(of[some[0]]), False, None, packed(lengths[some]), None, packed(place[run[some]])))
+        out.append((int(of[some[0]]) % buckets, int(of[some[0]]), False, None, packed(lengths[some]), None, packed(place[run[some]])))
     left = np.flatnonzero(~later & shared[piece])
     if len(left):
         token = _tokens(data)
@@ -310,8 +309,7 @@ def remove_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     marks = shelved.groupBy("shelf").applyInArrow(told, _LEADS).groupBy("bucket").applyInArrow(met, _LEADS)
     pieces = shelved.groupBy("shelf").cogroup(marks.groupBy("shelf")).applyInArrow(sent, _PIECES)
-    found = computed_once(pieces.groupBy("bucket").applyInArrow(compared, _PIECES))
-    across = found.where("texts is not null").groupBy("bucket").applyInArrow(compared, _PIECES)
-    repeats = found.where("texts is null").union(across).select("shelf", "sizes", "places")
+    # The second time, only suffixes that several buckets share are left to compare.
+    repeats = pieces.groupBy("bucket").applyInArrow(compared, _PIECES).groupBy("bucket").applyInArrow(compared, _PIECES)
     schema = "id long, n_bytes long, n_removed long, n_spans long, kept binary"
     return shelved.groupBy("shelf").cogroup(repeats.groupBy("shelf")).applyInArrow(cleaned, schema).withColumnRenamed("id", key)
