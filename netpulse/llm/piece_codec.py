@@ -29,7 +29,7 @@ from netpulse.llm.textcols import slices
 
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 CACHED_PAIRS = 400_000
 
 
@@ -51,6 +51,7 @@ class PieceModel:
         for value, i in self.bytes.items():
             self.plain[i] = bytes([value])
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -117,17 +118,47 @@ class PieceModel:
                     done = met
         yield from path(len(text))
 
+    def inside(self, text: str) -> list[int]:
+        """Ids of a text that fits the window of `stream`: the same pass, with nothing to commit before the end."""
+        known, pairs, n = self.ids, self.pairs, len(text)
+        last, start = [""] * (n + 1), [0] * (n + 1)
+        for end in range(1, n + 1):
+            if text[end - 1] not in known:
+                start[end] = end - 1
+                continue
+            for begin in range(end):
+                piece = text[begin:end]
+                if piece in known:
+                    before = last[begin]
+                    follows = pairs.get((before, piece))
+                    if follows or follows is None and self.follows(before, piece):
+                        last[end], start[end] = piece, begin
+                        break
+        out = []
+        while n:
+            piece = text[start[n] : n]
+            if piece in known:
+                out.append(known[piece])
+            else:
+                out += [self.bytes[x] for x in reversed(piece.encode())]
+            n = start[n]
+        return out[::-1]
+
     def encode(self, text: str) -> bytes:
         """Ids of a text as 32-bit numbers in a row."""
         if not text:
             return b""
         if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        out, words = [], self.words
+            # Words seen since the last change stay at hand.
+            self.older, self.words = self.words, {}
+        out, words, older = [], self.words, self.older
         for word in WORD.findall(" " + text.replace(SPACE, " ")):
             ids = words.get(word)
             if ids is None:
-                ids = array("I", self.stream(word.replace(" ", SPACE))).tobytes()
+                ids = older.get(word)
+                if ids is None:
+                    marked = word.replace(" ", SPACE)
+                    ids = array("I", self.inside(marked) if len(word) <= 64 else self.stream(marked)).tobytes()
                 if len(word) <= 64:
                     words[word] = ids
             out.append(ids)
