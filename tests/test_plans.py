@@ -14,9 +14,17 @@ NAMES = [
 ]
 
 
+# Jobs that return what they have stored, and the rows that they compute for it.
+STORING = {
+    "incident_watch": lambda *source: jobs._found_incidents(*source, jobs.D.start, jobs.D.end),
+    "abuse_watch": lambda *source: jobs._abuse_events(*source, jobs.D.start, jobs.D.end),
+    "flow_backfill": jobs.provider_hourly,
+}
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_shape(spark, data_root, name):
-    df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    df = STORING.get(name, getattr(jobs, name))(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     if name not in PYTHON_ALLOWED:
@@ -27,5 +35,5 @@ def test_flow_scans_read_only_needed_columns(spark, data_root):
     df = jobs.flow_traffic_series(spark, os.path.join(data_root, "sf0.001"))
     df.count()
     plan = df._jdf.queryExecution().toString()
-    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "time_received_ns" in line]
+    schemas = [line for line in plan.splitlines() if "ReadSchema" in line and "exporter_ip" in line and "src_addr" in line]
     assert schemas and all("in_if" not in s and "sampling_rate" not in s for s in schemas)
