@@ -9,9 +9,11 @@ delay; older ones change nothing.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -60,3 +62,8 @@ def router_silences(pushes: DataFrame, late: str = LATE) -> DataFrame:
         .applyInPandasWithState(_watched, _FOUND, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
     return found.select("router_id", F.timestamp_micros("started").alias("started_at"), F.timestamp_micros("ended").alias("ended_at"))
+
+
+# As for line diffs, the function goes to Python workers by value, so executors
+# need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
