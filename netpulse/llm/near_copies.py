@@ -2,12 +2,12 @@
 
 The shingles of a text are ordered from rare to frequent, by counts over all
 documents.  Two texts that are similar enough must share a shingle among the
-first few of both, so only those are compared across the corpus.  Pairs that
-pass bounds on size and on a bitmap of the whole set join documents to families
-of possible copies.  Within a family every text gets a longer prefix if that is
-estimated to cost less, and two texts are then verified only if they share as
-many more prefix shingles.  Verification is exact: no link is lost or invented
-at any size of a family; large ones are compared block by block.
+first few of both.  Every text gets a longer prefix if that is estimated to
+leave fewer candidates, and two texts are then candidates only if they share as
+many more prefix shingles.  Candidates must also pass bounds on size and on
+parity bitmaps, whose length grows with the text.  What is left joins documents
+to small families, in which pairs are verified exactly: no link is lost or
+invented at any size of a family; large ones are compared block by block.
 
 Texts with equal sets are linked where they are read, so a text that a third of
 all documents have is sent on once per slice of the input.
@@ -34,14 +34,17 @@ from netpulse.sources.storage import computed_once
 #: Counters of the frequency sketch, and the pieces it is added up in.
 COUNTERS, PIECES, SALTS = 1 << 20, 32, 64
 #: Documents of a family that are compared at once, and up to how many with one shingle are compared pair by pair.
-BLOCK, FEW = 1000, 16
-LONGEST_MATCH = 6
+BLOCK, FEW = 1000, 128
+#: Most shingles that two prefixes may have to share; it must fit the low bits next to a size.
+LONGEST_MATCH, MATCH_BITS = 6, 3
 
 _POSTINGS = "bucket int, shingles binary, ids binary, sizes binary, bitmaps binary, others binary"
-_LINKS = "a long, b long, sure boolean"
+#: How two documents are joined: by equal sets, as neighbours under a frequent shingle, or by counted matches.
+EQUAL, GROUPED, COUNTED = 0, 1, 2
+_LINKS = "a long, b long, how int, shared int, needed int"
 
 
-def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _sets_of_slice(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes of each text, ascending, and where each text's begin and the last end."""
     found = words(texts, lower=True)
     n_words = np.diff(found.first)
@@ -61,6 +64,16 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.searchsorted(doc[new], np.arange(len(texts) + 1))
 
 
+def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of each text, ascending, and where each text's begin and the last end."""
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    found = [_sets_of_slice(part.column("text"), size) for part in slices([batch])]
+    if not found:
+        return np.empty(0, np.uint64), np.zeros(1, np.int64)
+    sizes = np.concatenate([np.diff(at) for _, at in found])
+    return np.concatenate([hashes for hashes, _ in found]), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
     """How frequent shingles are, in quarters of a power of two, by their lowest bits; of a fixed size."""
 
@@ -91,8 +104,51 @@ def _prefix(n: np.ndarray, percent: int) -> np.ndarray:
     return n - -(-percent * n // 100)
 
 
+def _matches(cost: np.ndarray, at: np.ndarray, percent: int) -> np.ndarray:
+    """How many prefix shingles each set asks for, given how many sets have its first shingles, added up."""
+    n = np.diff(at)
+    least = _prefix(n, percent)
+    # A prefix longer by one shingle asks for one more match; each candidate costs a verification.
+    matches, best = np.ones(len(n), int), np.full(len(n), np.inf)
+    for match in range(1, LONGEST_MATCH + 1):
+        read = cost[np.minimum(at[:-1] + least + match, at[1:])] - cost[at[:-1]]
+        estimate = read + read / match * 20
+        better = (estimate < best) & (least + match <= n)
+        matches[better], best[better] = match, estimate[better]
+    return matches
+
+
+def _most_changes(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles only one of two similar sets can have, from the sum of their sizes."""
+    return (100 - percent) * n // (100 + percent)
+
+
+def _changed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(a ^ b).sum(-1, dtype=np.int64)
+
+
+def clusters(bitmaps: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
+    """A cluster number for each set, so that similar sets are in one cluster.
+
+    Changed bits are a distance: two sets whose distances from a third differ by
+    more than similar sets may differ are not similar.
+    """
+    label, number = np.zeros(len(n), int), 0
+    open_groups = [np.arange(len(n))]
+    while open_groups:
+        group = open_groups.pop()
+        far = _changed(bitmaps[group], bitmaps[group[0]])
+        order = np.argsort(far, kind="stable")
+        group, far = group[order], far[order]
+        cuts = np.flatnonzero(np.diff(far) > _most_changes(2 * n[group].max(), percent)) + 1
+        nearest, *rest = np.split(group, cuts)
+        label[nearest], number = number, number + 1
+        open_groups += rest
+    return label
+
+
 def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) between documents: sure ones of equal sets, and forests of possible ones."""
+    """Links between documents: equal sets, and pairs that share prefix shingles, with their number in each bucket."""
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = spark.sparkContext.broadcast(_frequencies(docs, size))
@@ -115,7 +171,8 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
             # Rare shingles first; only the first of equal sets goes on.
             rank = frequency[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
             order = np.argsort(doc << 8 | rank, kind="stable")
-            early = np.arange(len(doc)) - at[doc] <= _prefix(n, percent)[doc]
+            matches = _matches(np.concatenate([[0], np.cumsum(np.exp2(rank[order] / 4))]), at, percent)
+            early = np.arange(len(doc)) - at[doc] < (_prefix(n, percent) + matches)[doc]
             early &= chosen[doc] == doc
             hashes, doc = hashes[order][early], doc[early]
             bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
@@ -126,49 +183,106 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 if b > a:
                     some = order[a:b]
                     of = doc[some]
-                    rows.append((number, hashes[some].tobytes(), packed(ids[of]), n[of].astype("<u4").tobytes(), bitmaps[of].tobytes(), b""))
+                    rows.append((number, hashes[some].tobytes(), packed(ids[of]), (n[of] << MATCH_BITS | matches[of]).astype("<u4").tobytes(), bitmaps[of].tobytes(), b""))
             if rows:
                 columns = list(zip(*rows, strict=True))
                 yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["bucket", "shingles", "ids", "sizes", "bitmaps", "others"])
 
     def possible(rows: pa.Table) -> pa.Table:
-        """Per bucket, a forest of the pairs that share a rare shingle and may be similar."""
-        found, sure = [], [np.empty((0, 2), np.int64)]
+        """Per bucket, the pairs that share prefix shingles and may be similar."""
+        found, links = [], [np.empty((0, 5), np.int64)]
         for row in rows.to_pylist():
             if row["others"]:
-                sure.append(np.stack([unpacked(row["ids"]), unpacked(row["others"])], 1))
+                a, b = unpacked(row["ids"]), unpacked(row["others"])
+                links.append(np.stack([a, b, np.full(len(a), EQUAL), np.ones_like(a), np.ones_like(a)], 1))
             else:
                 found.append((np.frombuffer(row["shingles"], "<u8"), unpacked(row["ids"]), np.frombuffer(row["sizes"], "<u4").astype(np.int64), np.frombuffer(row["bitmaps"], "<u8").reshape(-1, 2)))
-        sure = np.concatenate(sure)
-        links = np.empty((0, 2), np.int64)
         if found:
             hashes, ids, n, bitmaps = map(np.concatenate, zip(*found, strict=True))
             order = np.lexsort((n, hashes))
-            hashes, ids, n, bitmaps = hashes[order], ids[order], n[order], bitmaps[order]
-            nodes, node = np.unique(ids, return_inverse=True)
-            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            run_size = np.diff(np.append(starts, len(hashes)))
-            left = np.repeat(starts + run_size, run_size) - np.arange(len(hashes)) - 1
-            many = np.repeat(run_size > FEW, run_size)
-            pairs = []
+            edge = hashes[order][1:] != hashes[order][:-1]
+            starts = np.flatnonzero(np.concatenate([[True], edge]))
+            run_size = np.diff(np.append(starts, len(order)))
+            # Most shingles are in one document only.
+            order = order[np.repeat(run_size > 1, run_size)]
+            run_size = run_size[run_size > 1]
+            starts = np.cumsum(run_size) - run_size
+            ids, n, bitmaps = ids[order], n[order] >> MATCH_BITS, bitmaps[order]
+            matches = np.concatenate([x[2] for x in found])[order] & (1 << MATCH_BITS) - 1
+            nodes, first, node = np.unique(ids, return_index=True, return_inverse=True)
+            left = np.repeat(starts + run_size, run_size) - np.arange(len(ids)) - 1
+            left[np.repeat(run_size > FEW, run_size)] = 0
+            pairs = [np.empty(0, np.int64)]
             for step in range(1, FEW):
-                a = np.flatnonzero((left >= step) & (~many | (step == 1)))
+                a = np.flatnonzero(left >= step)
                 b = a + step
-                close = 100 * n[a] >= percent * n[b]
-                # Each shingle that only one has changes one bit.  Among many, neighbours by size are joined as they are.
-                changed = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(1, dtype=np.int64)
-                close &= many[a] | ((100 + percent) * changed <= (100 - percent) * (n[a] + n[b]))
-                pairs.append(np.stack([node[a[close]], node[b[close]]]))
-            a, b = np.concatenate(pairs, 1)
-            root = roots(len(nodes), a, b)
+                close = (100 * n[a] >= percent * n[b]) & (_changed(bitmaps[a], bitmaps[b]) <= _most_changes(n[a] + n[b], percent))
+                a, b = node[a[close]], node[b[close]]
+                pairs.append(np.minimum(a, b) * len(nodes) + np.maximum(a, b))
+            pairs, shared = np.unique(np.concatenate(pairs), return_counts=True)
+            if len(pairs):
+                a, b = np.divmod(pairs, len(nodes))
+                needed = np.minimum(matches[first[a]], matches[first[b]])
+                links.append(np.stack([nodes[a], nodes[b], np.full(len(a), COUNTED), shared, needed], 1))
+            grouped = [np.empty((2, 0), np.int64)]
+            for start, length in zip(starts[run_size > FEW], run_size[run_size > FEW], strict=True):
+                inside = slice(start, start + length)
+                # Sizes ascend; a gap between them that similar sets can't have parts the run.
+                parts = np.split(np.arange(start, start + length), np.flatnonzero(100 * n[inside][:-1] < percent * n[inside][1:]) + 1)
+                for part in parts:
+                    label = clusters(bitmaps[part], n[part], percent)
+                    order = np.argsort(label, kind="stable")
+                    same = np.flatnonzero(np.diff(label[order]) == 0)
+                    grouped.append(np.stack([node[part[order[same]]], node[part[order[same + 1]]]]))
+            root = roots(len(nodes), *np.concatenate(grouped, 1))
             joined = np.flatnonzero(root != np.arange(len(nodes)))
-            links = np.stack([nodes[joined], nodes[root[joined]]], 1)
-        both = np.concatenate([sure, links])
-        return pa.table({"a": both[:, 0], "b": both[:, 1], "sure": np.arange(len(both)) < len(sure)})
+            links.append(np.stack([nodes[joined], nodes[root[joined]], np.full(len(joined), GROUPED), np.ones_like(joined), np.ones_like(joined)], 1))
+        links = np.concatenate(links)
+        return pa.table({"a": links[:, 0], "b": links[:, 1], **{c: links[:, i].astype(np.int32) for i, c in enumerate(("how", "shared", "needed"), 2)}})
 
     return docs.mapInArrow(postings, _POSTINGS).groupBy("bucket").applyInArrow(possible, _LINKS)
 
 
+def parity_bitmap(hashes: np.ndarray) -> np.ndarray:
+    """Which hash prefixes an odd number of a set's hashes have; between two and four bits for each hash."""
+    width = max(6, int(2 * len(hashes)).bit_length())
+    counts = np.bincount((hashes >> np.uint64(64 - width)).astype(np.int64), minlength=1 << width)
+    return np.packbits((counts & 1).astype(bool))
+
+
+def folded(bitmap: np.ndarray, size: int) -> np.ndarray:
+    """The bitmap that the same set has with shorter prefixes, `size` bytes long."""
+    bits = np.unpackbits(bitmap).reshape(size * 8, -1)
+    return np.packbits(np.bitwise_xor.reduce(bits, axis=1))
+
+
+def _near_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets can be similar by their bitmaps."""
+
+    def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            hashes, at = shingle_sets(part.column("text"), size)
+            maps = [parity_bitmap(hashes[low:high]).tobytes() for low, high in zip(at, at[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(at)), pa.array(maps, pa.binary())], ["id", "n", "bits"])
+
+    def near(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = _most_changes(np.asarray(batch.column("n_a")) + np.asarray(batch.column("n_b")), percent)
+            kept = []
+            for x, y, limit in zip(batch.column("bits_a").to_pylist(), batch.column("bits_b").to_pylist(), most, strict=True):
+                x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+                if len(x) != len(y):
+                    x, y = (folded(z, min(len(x), len(y))) for z in (x, y))
+                kept.append(bool(np.bitwise_count(x ^ y).sum(dtype=np.int64) <= limit))
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    maps = computed_once(docs.join(wanted, "id", "left_semi").mapInArrow(summed, "id long, n long, bits binary"))
+    for side in ("a", "b"):
+        pairs = pairs.join(maps.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("bits").alias(f"bits_{side}")), side)
+    return pairs.mapInArrow(near, "a long, b long")
+
+
 def similar_pairs(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of sets whose intersection is at least `percent` of their union."""
     m, n = len(at) - 1, np.diff(at)
@@ -176,15 +290,8 @@ def similar_pairs(hashes: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.
     _, token, count = np.unique(hashes, return_inverse=True, return_counts=True)
     order = np.lexsort((token, count[token], doc))
     token, cost = token[order], np.concatenate([[0], np.cumsum(count[token[order]])])
-    # A prefix longer by one shingle asks for one more match; each candidate costs a verification.
-    least = _prefix(n, percent)
-    matches, best = np.ones(m, int), np.full(m, np.inf)
-    for match in range(1, LONGEST_MATCH + 1):
-        read = cost[np.minimum(at[:-1] + least + match, at[1:])] - cost[at[:-1]]
-        estimate = read + read / match * 20
-        better = (estimate < best) & (least + match <= n)
-        matches[better], best[better] = match, estimate[better]
-    early = np.arange(len(doc)) - at[doc] < (least + matches)[doc]
+    matches = _matches(cost, at, percent)
+    early = np.arange(len(doc)) - at[doc] < (_prefix(n, percent) + matches)[doc]
     shared = count[token] > 1
 
     def overlaps(chosen: np.ndarray) -> np.ndarray:
@@ -252,9 +359,12 @@ def copy_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "d
     at least `percent` of the union; component_id is the smallest id reachable.
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    links = computed_once(_candidates(rows, size, percent).distinct())
-    verified = _verified(rows, links.where("not sure").select("a", "b"), size, percent)
-    found = connected(verified.union(links.where("sure").select("a", "b")))
+    links = computed_once(_candidates(rows, size, percent))
+    counted = links.where(F.col("how") == COUNTED).groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"))
+    near = _near_pairs(rows, computed_once(counted.where("shared >= needed").select("a", "b")), size, percent)
+    grouped = links.where(F.col("how") == GROUPED).select("a", "b")
+    verified = _verified(rows, near.union(grouped), size, percent)
+    found = connected(verified.union(links.where(F.col("how") == EQUAL).select("a", "b")))
     return found.withColumnsRenamed({"node": key, "component": "component_id"})
 
 

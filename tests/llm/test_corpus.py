@@ -96,6 +96,32 @@ def test_copy_groups_equal_brute_force(docs, size, percent):
     assert by_id(near_copies.shingle_counts(docs, size)) == {i: (len(s),) for i, s in sets.items()}
 
 
+def test_copy_groups_under_one_frequent_passage(spark, none, monkeypatch):
+    """Texts that all share a passage, among them families of near copies: more than are compared pair by pair."""
+    monkeypatch.setattr(near_copies, "FEW", 8)
+    rng = np.random.default_rng(4)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows, group = [], {}
+    for family in range(60):
+        own = [f"w{x}" for x in rng.integers(0, 1 << 40, 60)]
+        for member in range(20 if family % 20 == 0 else 1):
+            words = own.copy()
+            words[int(rng.integers(60))] = f"m{family}-{member}"
+            group[len(rows)] = len(rows) - member
+            rows.append((len(rows), f"{passage} {' '.join(words)}"))
+    found = near_copies.copy_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row.doc_id: row.component_id for row in found.collect()} == {i: g for i, g in group.items() if list(group.values()).count(g) > 1}
+    assert near_copies.copy_groups(none).count() == 0
+
+
+def test_folded_bitmaps_equal_shorter_ones():
+    hashes = np.random.default_rng(2).integers(0, 1 << 64, 900, np.uint64)
+    long = near_copies.parity_bitmap(hashes)
+    short = near_copies.folded(long, len(long) // 8)
+    counts = np.bincount((hashes >> np.uint64(56)).astype(int), minlength=256)
+    assert np.array_equal(np.unpackbits(short), counts % 2)
+
+
 def test_similar_pairs_in_a_crowded_family():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 60, 150).astype(np.uint64)
