@@ -137,6 +137,11 @@ def clusters(bitmaps: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
     open_groups = [np.arange(len(n))]
     while open_groups:
         group = open_groups.pop()
+        if len(group) <= BLOCK:
+            differ = _changed(bitmaps[group][:, None], bitmaps[group])
+            root = roots(len(group), *np.nonzero(differ <= _most_changes(n[group][:, None] + n[group], percent)))
+            label[group], number = number + root, number + len(group)
+            continue
         far = _changed(bitmaps[group], bitmaps[group[0]])
         order = np.argsort(far, kind="stable")
         group, far = group[order], far[order]

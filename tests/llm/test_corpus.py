@@ -114,6 +114,16 @@ def test_copy_groups_under_one_frequent_passage(spark, none, monkeypatch):
     assert near_copies.copy_groups(none).count() == 0
 
 
+@pytest.mark.parametrize("block", [4, 1000])
+def test_clusters_keep_similar_sets_together(monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
+    rng = np.random.default_rng(3)
+    bitmaps = np.repeat(rng.integers(0, 1 << 64, (30, 2), np.uint64), 5, axis=0)
+    bitmaps[:, 0] ^= np.uint64(1) << rng.integers(0, 64, 150).astype(np.uint64)
+    label = near_copies.clusters(bitmaps, np.full(150, 60), 90)
+    assert len(set(label)) == 30 and (label.reshape(30, 5) == label[::5, None]).all()
+
+
 def test_folded_bitmaps_equal_shorter_ones():
     hashes = np.random.default_rng(2).integers(0, 1 << 64, 900, np.uint64)
     long = near_copies.parity_bitmap(hashes)
