@@ -183,7 +183,7 @@ def main_text(page: str | None) -> str:
         # A paragraph's points go to what holds it; text of a container is its own paragraph.
         holder = element.parent if element.name in ("p", "pre", "li", "td", "blockquote") else element
         for share, ancestor in enumerate(lineage(holder)):
-            ancestor.points += points / 2**share
+            ancestor.points += points * 0.5**share
             scored.add(ancestor)
     value = {element: element.points * (1 - element.links / max(element.size, 1)) for element in scored}
     best = max(value, key=value.get, default=root)

@@ -13,6 +13,7 @@ text is `und`.  Repeated rows get equal results; other columns are not read.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -42,6 +43,8 @@ SCRIPTS = [
     (0xFB50, 6), (0xFE00, 0), (0xFE70, 6), (0xFEFF, 0), (0xFF21, 1), (0xFF3B, 0), (0xFF41, 1), (0xFF5B, 0), (0xFF66, 12), (0xFFA0, 11), (0xFFE0, 0),
 ]
 N_SCRIPTS = 33
+#: Which code points are letters; ranges of scripts have digits and signs, too.
+LETTERS = np.array([unicodedata.category(chr(code))[0] == "L" for code in range(1 << 16)])
 
 
 def script_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
@@ -49,7 +52,7 @@ def script_of(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.nd
     first, second, third = first.astype(np.int32), second.astype(np.int32) & 63, third.astype(np.int32) & 63
     code = np.where(first < 0xE0, (first & 31) << 6 | second, (first & 15) << 12 | second << 6 | third)
     starts, numbers = np.array(SCRIPTS).T
-    found = numbers[np.searchsorted(starts, code, "right") - 1]
+    found = np.where(LETTERS[code], numbers[np.searchsorted(starts, code, "right") - 1], 0)
     letter = (first | 32) - 97
     # Beyond three bytes come rarer scripts, then from 0x1F000 pictures, and from 0x20000 more Chinese characters.
     far = np.where((second < 0x1F) & (first == 0xF0), OTHER_LETTERS, np.where((second < 0x20) | (first > 0xF0), 0, CJK))

@@ -329,3 +329,14 @@ def test_pipeline_runs_from_documents_to_pieces(spark, data_root):
 
     folder = os.path.join(data_root, "sf0.001")
     assert corpus_pipeline.run(spark, folder).count() > 0
+
+
+def test_deeply_nested_pages_have_a_text():
+    page = "<div>" * 1500 + "<p>A paragraph, far inside.</p>" + "</div>" * 1500
+    assert html_text.main_text(page) == "A paragraph, far inside."
+
+
+def test_signs_and_digits_are_no_letters():
+    for text, letters in (("×", False), ("÷", False), ("१", False), ("٣", False), ("é", True), ("ह", True), ("س", True), ("語", True)):
+        first, second, third = (np.array([x]) for x in [*text.encode(), 0][:3])
+        assert bool(language.script_of(first, second, third)[0]) == letters, text
