@@ -10,7 +10,9 @@ to small families, in which pairs are verified exactly: no link is lost or
 invented at any size of a family; large ones are compared block by block.
 
 Texts with equal sets are linked where they are read, so a text that a third of
-all documents have is sent on once per slice of the input.
+all documents have is sent on once per slice of the input.  Those of different
+slices are linked by a fingerprint of the set; where texts are compared, the one
+of smallest id stands for all of them, so copies add no pairs.
 
 A text with fewer words than a shingle has one, all its words.  A null text, or
 one without words, has none and is linked with nothing.  Ids are distinct and
@@ -38,7 +40,7 @@ BLOCK, FEW = 1000, 128
 #: Most shingles that two prefixes may have to share; it must fit the low bits next to a size.
 LONGEST_MATCH, MATCH_BITS = 6, 3
 
-_POSTINGS = "bucket int, shingles binary, ids binary, sizes binary, bitmaps binary, others binary"
+_POSTINGS = "bucket int, shingles binary, ids binary, sizes binary, bitmaps binary, prints binary, others binary"
 #: How two documents are joined: by equal sets, as neighbours under a frequent shingle, or by counted matches.
 EQUAL, GROUPED, COUNTED = 0, 1, 2
 _LINKS = "a long, b long, how int, shared int, needed int"
@@ -152,12 +154,28 @@ def clusters(bitmaps: np.ndarray, n: np.ndarray, percent: int) -> np.ndarray:
     return label
 
 
+def _first_of_equals(prints: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each set, the smallest id of those with the same fingerprint."""
+    _, same = np.unique(prints, return_inverse=True)
+    least = np.full(len(ids), np.iinfo(np.int64).max)
+    np.minimum.at(least, same, ids)
+    return least[same]
+
+
 def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Links between documents: equal sets, and pairs that share prefix shingles, with their number in each bucket."""
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = spark.sparkContext.broadcast(_frequencies(docs, size))
 
+    def by_bucket(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Buckets that have some of the hashes, and the places of those."""
+        bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        for number in np.flatnonzero(np.diff(edges)):
+            yield int(number), order[edges[number] : edges[number + 1]]
+
     def postings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = sent.value
         for part in slices(batches):
@@ -166,45 +184,57 @@ def _candidates(docs: DataFrame, size: int, percent: int) -> DataFrame:
             hashes, at = shingle_sets(part.column("text"), size)
             n = np.diff(at)
             sums = np.concatenate([[0], np.cumsum(mixed(hashes))]).astype(np.uint64)
-            prints = np.stack([sums[at[1:]] - sums[at[:-1]], n.astype(np.uint64)], 1)
-            _, first, same = np.unique(prints, axis=0, return_index=True, return_inverse=True)
-            chosen = first[same.ravel()]
+            prints = mixed(sums[at[1:]] - sums[at[:-1]] + n.astype(np.uint64))
+            _, first, same = np.unique(prints, return_index=True, return_inverse=True)
+            chosen = first[same]
             copies = np.flatnonzero((chosen != np.arange(len(n))) & (n > 0))
+            firsts = np.flatnonzero((chosen == np.arange(len(n))) & (n > 0))
             doc = np.repeat(np.arange(len(n)), n)
             bits = np.bincount(doc * 128 + (hashes >> np.uint64(57)).astype(np.int64), minlength=128 * len(n)) & 1
             bitmaps = np.packbits(bits.reshape(-1, 128).astype(bool), axis=1)
             # Rare shingles first; only the first of equal sets goes on.
             rank = frequency[(hashes & np.uint64(COUNTERS - 1)).astype(np.int64)]
             order = np.argsort(doc << 8 | rank, kind="stable")
-            matches = _matches(np.concatenate([[0], np.cumsum(np.exp2(rank[order] / 4))]), at, percent)
+            # Whole numbers add up to the same in every slice, so equal sets have equal prefixes.
+            matches = _matches(np.concatenate([[0], np.cumsum(np.rint(np.exp2(rank[order] / 4)).astype(np.int64))]), at, percent)
             early = np.arange(len(doc)) - at[doc] < (_prefix(n, percent) + matches)[doc]
             early &= chosen[doc] == doc
             hashes, doc = hashes[order][early], doc[early]
-            bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(int(ids[0] % buckets), b"", packed(ids[copies]), b"", b"", packed(ids[chosen[copies]]))] if len(copies) else []
-            for number, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-                if b > a:
-                    some = order[a:b]
-                    of = doc[some]
-                    rows.append((number, hashes[some].tobytes(), packed(ids[of]), (n[of] << MATCH_BITS | matches[of]).astype("<u4").tobytes(), bitmaps[of].tobytes(), b""))
+            rows = [(int(ids[0] % buckets), b"", packed(ids[copies]), b"", b"", b"", packed(ids[chosen[copies]]))] if len(copies) else []
+            for number, some in by_bucket(prints[firsts]):
+                of = firsts[some]
+                rows.append((number, b"", packed(ids[of]), b"", b"", prints[of].tobytes(), b""))
+            for number, some in by_bucket(hashes):
+                of = doc[some]
+                rows.append((number, hashes[some].tobytes(), packed(ids[of]), (n[of] << MATCH_BITS | matches[of]).astype("<u4").tobytes(), bitmaps[of].tobytes(), prints[of].tobytes(), b""))
             if rows:
                 columns = list(zip(*rows, strict=True))
-                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["bucket", "shingles", "ids", "sizes", "bitmaps", "others"])
+                yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int32()), *(pa.array(x, pa.binary()) for x in columns[1:])], ["bucket", "shingles", "ids", "sizes", "bitmaps", "prints", "others"])
 
     def possible(rows: pa.Table) -> pa.Table:
         """Per bucket, the pairs that share prefix shingles and may be similar."""
-        found, links = [], [np.empty((0, 5), np.int64)]
+        found, firsts, equal = [], [], [np.empty((2, 0), np.int64)]
         for row in rows.to_pylist():
+            ids, prints = unpacked(row["ids"]), np.frombuffer(row["prints"], "<u8")
             if row["others"]:
-                a, b = unpacked(row["ids"]), unpacked(row["others"])
-                links.append(np.stack([a, b, np.full(len(a), EQUAL), np.ones_like(a), np.ones_like(a)], 1))
+                equal.append(np.stack([ids, unpacked(row["others"])]))
+            elif not row["shingles"]:
+                firsts.append((prints, ids))
             else:
-                found.append((np.frombuffer(row["shingles"], "<u8"), unpacked(row["ids"]), np.frombuffer(row["sizes"], "<u4").astype(np.int64), np.frombuffer(row["bitmaps"], "<u8").reshape(-1, 2)))
+                found.append((np.frombuffer(row["shingles"], "<u8"), ids, np.frombuffer(row["sizes"], "<u4").astype(np.int64), np.frombuffer(row["bitmaps"], "<u8").reshape(-1, 2), prints))
+        if firsts:
+            prints, ids = map(np.concatenate, zip(*firsts, strict=True))
+            least = _first_of_equals(prints, ids)
+            equal.append(np.stack([ids, least])[:, ids != least])
+        a, b = np.concatenate(equal, 1)
+        links = [np.stack([a, b, np.full(len(a), EQUAL), np.ones_like(a), np.ones_like(a)], 1)]
         if found:
-            hashes, ids, n, bitmaps = map(np.concatenate, zip(*found, strict=True))
-            order = np.lexsort((n, hashes))
+            hashes, ids, n, bitmaps, prints = map(np.concatenate, zip(*found, strict=True))
+            ids = _first_of_equals(prints, ids)
+            order = np.lexsort((ids, n, hashes))
+            new = np.ones(len(order), bool)
+            new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (ids[order][1:] != ids[order][:-1])
+            order = order[new]
             edge = hashes[order][1:] != hashes[order][:-1]
             starts = np.flatnonzero(np.concatenate([[True], edge]))
             run_size = np.diff(np.append(starts, len(order)))

@@ -114,6 +114,16 @@ def test_copy_groups_under_one_frequent_passage(spark, none, monkeypatch):
     assert near_copies.copy_groups(none).count() == 0
 
 
+def test_exact_copies_in_many_slices_add_no_pairs(spark):
+    # Made-up near copies, of which every slice of the input has one of each.
+    words = [f"w{i}" for i in range(100)]
+    both = [" ".join(words), " ".join([*words[:-1], "changed"])]
+    rows = spark.sparkContext.parallelize([(i, both[i % 2]) for i in range(24)], 12)
+    links = near_copies._candidates(spark.createDataFrame(rows, "id long, text string"), 5, 80).collect()
+    assert {(x.a, x.b) for x in links if x.how == near_copies.COUNTED} == {(0, 1)}
+    assert sorted((x.a, x.b) for x in links if x.how == near_copies.EQUAL) == [(i, i % 2) for i in range(2, 24)]
+
+
 @pytest.mark.parametrize("block", [4, 1000])
 def test_clusters_keep_similar_sets_together(monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK", block)
