@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -33,6 +34,9 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 CACHED_WORDS = 1_200_000
 MARK = "\x1c"
 SEPARATORS = re.compile("[\x1c-\x1f]")
+#: Letters and then signs; an apostrophe may belong to the letters after it.
+LETTERS_AND_SIGNS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\\[-`{-~]*)")
+SMALL_LETTERS = re.compile("[a-z]+")
 #: Text bytes that are packed together.
 CHUNK_BYTES = 16 << 20
 
@@ -49,21 +53,44 @@ class WordIds(dict):
     """Token ids of white-space separated words, as bytes of 32-bit numbers.
 
     The tokenizer drops white space and never joins words across it, so ids of a
-    text are those of its words in a row.  The cache starts anew when it is full.
+    text are those of its words in a row.  If it also ignores case and parts letters
+    from signs, words that differ only in these are encoded once.  The cache starts
+    anew when it is full.
     """
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
 
+        # A task has one core; threads of the tokenizer would take those of other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         (self.mark,) = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.parts_words = self.tokenizer.encode("Éa).", add_special_tokens=False).ids == self.tokenizer.encode("éa ).", add_special_tokens=False).ids
 
     def learn(self, missing: list[str]) -> None:
-        """Encode new words many at a time, each followed by a mark that has a token of its own."""
-        for low in range(0, len(missing), 1000):
-            some = missing[low : low + 1000]
-            ids = np.array(self.tokenizer.encode(f" {MARK} ".join([*some, ""]), add_special_tokens=False).ids, "<u4")
+        """Encode new words, or the letters and signs that they are made of."""
+        found = [LETTERS_AND_SIGNS.fullmatch(word) if self.parts_words else None for word in missing]
+        parts = [(match[1].lower(), match[2]) if match else (word,) for word, match in zip(missing, found, strict=True)]
+        self.encode(list(set().union(*parts) - self.keys() - {""}))
+        self[""] = b""
+        for word, some in zip(missing, parts, strict=True):
+            if len(some) == 2:
+                self[word] = self[some[0]] + self[some[1]]
+
+    def encode(self, missing: list[str]) -> None:
+        """Encode words many at a time, each followed by a mark that has a token of its own."""
+        if self.parts_words:
+            # Small ASCII letters are what the model itself gets; the steps before it take most of the time.
+            tokenize = self.tokenizer.model.tokenize
+            for word in [word for word in missing if SMALL_LETTERS.fullmatch(word)]:
+                self[word] = array("I", [token.id for token in tokenize(word)]).tobytes()
+            missing = [word for word in missing if word not in self]
+        for low in range(0, len(missing), 100):
+            some = missing[low : low + 100]
+            # This call leaves out the places of tokens in the text.
+            (found,) = self.tokenizer.encode_batch_fast([f" {MARK} ".join([*some, ""])], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
             ends = np.flatnonzero(ids == self.mark).tolist()
             packed = ids.tobytes()
             for word, start, end in zip(some, [0, *(end + 1 for end in ends)], ends, strict=False):

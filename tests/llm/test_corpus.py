@@ -176,6 +176,18 @@ def test_ablation_counts_documents_that_only_one_rule_rejects(docs):
         assert (n_failed, n_only) == (sum(bool(m & bit) for m in masks), sum(m == bit for m in masks))
 
 
+def test_words_that_differ_in_case_and_signs_are_encoded_once():
+    ids = packing.WordIds(packing.tokenizer_file("word_bpe_49k.json"))
+    # Made-up words, with signs and apostrophes in places where the tokenizer may part them.
+    words = ["bramolet", "Bramolet,", "BRAMOLET!?", "(bramolet)", "Éclavêt", "éclavêt.", "éclavêt", "it's", "bramolet!'s", "x9,", "ΣΑΣ", "<|endoftext|>.", "..."]
+    text = " ".join(words)
+    assert ids.of([text, *words]) == [np.array(ids.tokenizer.encode(x, add_special_tokens=False).ids, "<u4").tobytes() for x in [text, *words]]
+    encoded = []
+    ids.encode = encoded.extend
+    ids.learn(["bramolet.", "Bramolet", "ÉCLAVÊT,"])
+    assert not encoded
+
+
 def test_packing_keeps_every_id_once_within_the_limits(spark, docs, none):
     path, limits = packing.tokenizer_file("word_bpe_49k.json"), packing.Limits(256, 4, 200)
     pieces = packing.pack(docs.withColumn("prompt", F.lit(7)), path, limits, prompt_tokens="prompt").collect()
