@@ -110,20 +110,22 @@ def stream_flow_rollups(spark: SparkSession, flows_path: str, ip_ranges: DataFra
     record adds to its own hour whenever it arrives and a replayed batch
     replaces its own partials.
     """
-    cdn, asn = FW.cdn_ranges(ip_ranges), FW.asn_ranges(ip_ranges)
+    ranges = FW.provider_ranges(FW.cdn_ranges(ip_ranges), FW.asn_ranges(ip_ranges)).persist()
+    ranges.count()
     parts = {n: BatchTable(spark, f"{out_root}/{n}_partials")
              for n in ("traffic_hourly", "provider_hourly", "user_hourly", "client_minute")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept = FW.with_addresses(FS.flow_ingest(batch)).persist()
         parts["traffic_hourly"].write(FW.traffic_hourly(kept), batch_id)
-        parts["provider_hourly"].write(FW.provider_hourly(kept, cdn, asn), batch_id)
+        parts["provider_hourly"].write(FW.provider_hourly(kept, ranges), batch_id)
         parts["user_hourly"].write(FW.user_hourly(kept), batch_id)
         parts["client_minute"].write(FW.client_minute(kept), batch_id)
         kept.unpersist()
 
     run_available(file_stream(spark, flows_path, max_files_per_trigger), handle,
                   f"{out_root}/_checkpoints/flow_rollups", "flow_rollups")
+    ranges.unpersist()
     return combined_traffic_hourly(parts["traffic_hourly"])
 
 

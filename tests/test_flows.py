@@ -57,6 +57,42 @@ def test_binned_lookup_matches_brute_force(spark):
     assert got == {ip: brute(ip) for ip in set(ips)}
 
 
+def test_provider_ranges_label_every_address_once(spark):
+    rnd = random.Random(11)
+    asn = [(i, a, a + rnd.choice([0, 255, 70_000, 300_000]), 64_500 + i, f"ORG{i}") for i, a in enumerate(rnd.sample(range(1 << 20), 40))]
+    cdn = [(100 + i, a[1] + rnd.choice([-300, 0, 40]), a[2], rnd.choice(["", f"CDN{i}"])) for i, a in enumerate(asn[::3])]
+    cdn += [(900, 5, 4, "NONE"), (901, None, None, "NONE")]
+    asn_df = spark.createDataFrame(asn, "range_id long, ip_start long, ip_end long, asn long, org string")
+    cdn_df = spark.createDataFrame(cdn, "range_id long, ip_start long, ip_end long, label string")
+    ranges = FW.provider_ranges(cdn_df, asn_df).orderBy("first_ip").collect()
+    assert all(a["first_ip"] <= a["last_ip"] < b["first_ip"] for a, b in zip(ranges, ranges[1:]))
+    assert all(r["ip_bin"] == r["first_ip"] >> 16 == r["last_ip"] >> 16 for r in ranges)
+    edges = {x + d for a in asn + cdn if a[1] is not None for x in a[1:3] for d in (-1, 0, 1)}
+    ips = sorted({x for x in edges if x >= 0} | {rnd.randrange(1 << 21) for _ in range(500)})
+    wanted = FW.provider_lookup(spark.createDataFrame([(i,) for i in ips], "ext long"), cdn_df, asn_df).collect()
+    found = {i: [r["provider"] for r in ranges if r["first_ip"] <= i <= r["last_ip"]] or [FW.NO_PROVIDER] for i in ips}
+    assert found == {r["ext"]: [r["provider"]] for r in wanted}
+
+
+def test_flows_are_labelled_before_they_are_shuffled(spark):
+    asn = spark.createDataFrame([(1, 134_744_064, 134_744_319, 64_500, "ORG")], "range_id long, ip_start long, ip_end long, asn long, org string")
+    cdn = spark.createDataFrame([], "range_id long, ip_start long, ip_end long, label string")
+    ranges = FW.provider_ranges(cdn, asn).persist()
+    ranges.count()
+    rows = [
+        (T0, "198.18.0.1", "8.8.8.8", "198.18.0.1", "UDP", 100, 1),
+        (T0, "198.18.0.1", "010.0.0.5", "8.8.8.9", "TCP", 10, 1),
+        (T0, "198.18.0.1", "10.0.0.5", "2001:db8::1", "TCP", 7, 1),
+        (T0, "198.18.0.1", "10.0.0.5", "10.0.0.6", "TCP", 99, 1),
+    ]
+    out = FW.provider_hourly(flows(spark, rows), ranges)
+    assert {r["provider"]: r["bytes"] for r in out.collect()} == {"ORG (AS64500)": 110, " (AS0)": 7}
+    plan = out._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in plan.split("InMemoryRelation")[0].splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 1 and "BroadcastHashJoin" in plan
+    ranges.unpersist()
+
+
 def flows(spark, rows):
     return spark.createDataFrame(
         rows, "ts timestamp, exporter_ip string, src_addr string, dst_addr string, proto string, bytes long, packets long"
