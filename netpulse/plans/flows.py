@@ -351,8 +351,8 @@ def _scan(windowed: DataFrame, exporters: DataFrame, scan_keys: list[str]) -> Da
             F.sum("syn_like").alias("sum_syn"),
         )
     )
-    medians = per_client.groupBy(*scan_keys, "exporter_ip").agg(F.percentile("peak_flows", 0.5).alias("median"))
-    rows = per_client.join(medians, [*scan_keys, "exporter_ip"]).join(exporters, "exporter_ip")
+    peers = Window.partitionBy(*scan_keys, "exporter_ip")
+    rows = per_client.withColumn("median", F.percentile("peak_flows", 0.5).over(peers)).join(exporters, "exporter_ip")
     conn_rate = F.col("peak_flows") / 60.0 * F.col("factor")
     pps = F.col("peak_pkts") / 60.0 * F.col("factor")
     flagged = rows.filter((conn_rate >= ABUSE_FLOOR_CONN_RATE) & (F.col("peak_flows") >= ABUSE_MULTIPLE_K * F.col("median")))

@@ -99,7 +99,8 @@ _CASTS = {"int": "long", "count": "int", "float": "double"}
 # parsed document no longer shows either.  Bodies in which this pattern finds such a
 # field anywhere are looked at field by field.
 _TEXT_NAMES = {n for fields in (TOP_FIELDS, *ARRAY_FIELDS.values()) for n, (kind, _) in fields.items() if kind == "str"}
-WRONG_KIND = rf'"(?:{"|".join(sorted(_TEXT_NAMES))})"\s*:\s*[^"\sn]|"(?:{"|".join(ARRAY_FIELDS)})"\s*:\s*null'
+_INITIALS = "".join(sorted({n[0] for n in (*_TEXT_NAMES, *ARRAY_FIELDS)}))
+WRONG_KIND = rf'"(?=[{_INITIALS}])(?:(?:{"|".join(sorted(_TEXT_NAMES))})"\s*:\s*[^"\sn]|(?:{"|".join(ARRAY_FIELDS)})"\s*:\s*null)'
 
 
 def _seal(body: Column) -> Column:
@@ -144,7 +145,9 @@ def _kinds_ok() -> Column:
 
 def _number(c: Column, kind: str) -> Column:
     """The number a text stands for, else NULL; whole numbers may be written as 12.0."""
-    return (c if kind == "float" else F.regexp_replace(c, r"\.0*$", "")).try_cast(_CASTS[kind])
+    if kind != "float":
+        c = F.when(c.contains("."), F.regexp_replace(c, r"\.0*$", "")).otherwise(c)
+    return c.try_cast(_CASTS[kind])
 
 
 def _leaf_ok(c: Column, kind: str, required: bool) -> Column:
@@ -152,8 +155,11 @@ def _leaf_ok(c: Column, kind: str, required: bool) -> Column:
         ok = F.lit(True)
     elif kind == "bool":
         ok = F.lower(c).isin(TRUE_WORDS + FALSE_WORDS)
+    elif kind == "float":
+        ok = c.rlike(FLOAT_RE) & _number(c, kind).isNotNull()
     else:
-        ok = c.rlike(FLOAT_RE if kind == "float" else INT_RE) & _number(c, kind).isNotNull()
+        # Most whole numbers are written as Spark writes them; only others need the pattern.
+        ok = c.try_cast(_CASTS[kind]).cast("string").eqNullSafe(c) | (c.rlike(INT_RE) & _number(c, kind).isNotNull())
     return (c.isNotNull() & ok) if required else (c.isNull() | ok)
 
 

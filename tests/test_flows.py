@@ -133,3 +133,15 @@ def test_abuse_scan_needs_floor_and_peer_multiple(spark):
 def test_ipv6_external_is_address_zero(spark):
     df = spark.createDataFrame([("2001:db8::1",), ("1.2.3.4",)], "a string")
     assert [r[0] for r in df.select(ipv4_or_zero(F.col("a"))).collect()] == [0, 16909060]
+
+
+def test_scans_read_client_minutes_once(spark):
+    minutes = spark.createDataFrame(
+        [(T0 + dt.timedelta(minutes=1), "198.18.0.1", f"10.0.0.{i}", n, n, n, 0) for i, n in enumerate([30_000, 10, 20, 30])],
+        "minute timestamp, exporter_ip string, client_ip string, flows long, packets long, bytes long, syn_like long",
+    )
+    exporters = spark.createDataFrame([("198.18.0.1", 1, 1.0)], "exporter_ip string, router_id long, factor double")
+    routers = spark.createDataFrame([(1, 7)], "router_id long, customer_id long")
+    flags = FW.abuse_flags(minutes, exporters, routers, T0, T0 + dt.timedelta(minutes=10))
+    assert sorted((r["now"].minute, r["client_ip"], r["conn_rate"]) for r in flags.collect()) == [(5, "10.0.0.0", 500.0), (10, "10.0.0.0", 500.0)]
+    assert flags._jdf.queryExecution().optimizedPlan().toString().count("Generate explode") == 1
